@@ -8,7 +8,8 @@ spread over many tasks, and stitch the pieces together with per-partition
 offsets:
 
 1. ``repartitionByRange(keys + order)`` gives every task a contiguous slice of
-   the global order; ``spark_partition_id`` names the slice.
+   the global order; ``spark_partition_id`` names the slice, and a reliable
+   checkpoint pins the slices so every later step sees the same ones.
 2. A running sum inside (slice, group) gives each row's position in its slice.
 3. A small aggregate of slice totals per group, turned into offsets with a
    window over the slices of each group, gives the global position.
@@ -26,7 +27,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.session import shuffle_partitions
+from hearth.session import ensure_checkpoint_dir, shuffle_partitions
 
 
 def running_position(
@@ -50,6 +51,11 @@ def running_position(
         .repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], *order)
         .withColumn("_pid", F.spark_partition_id())
     )
+    # The slice id must be the same for both consumers below.  Range bounds come from a
+    # sample that depends on upstream row order, so two evaluations could disagree;
+    # a reliable checkpoint pins the slices once (and survives losing an executor).
+    ensure_checkpoint_dir(df.sparkSession)
+    sliced = sliced.checkpoint(eager=True)
     in_slice = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.coalesce(F.sum("_w").over(in_slice), F.lit(0).cast("long")))
     totals = sliced.groupBy("_pid", *keys).agg(F.sum("_w").alias("_slice_total"))
