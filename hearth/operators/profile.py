@@ -254,3 +254,39 @@ def ordered_head(df: DataFrame, order: Sequence[Column], n: int, cols: Sequence[
     return head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "position", *cols
     )
+
+
+def outside_reference_ranges(rows: DataFrame, reference: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Per group of ``rows``: how many rows hold an input outside the range ``reference`` spans.
+
+    The reference ranges are one aggregate, two numbers per column, brought to
+    the driver and applied as literals, so the grouped count is a single
+    map-side combined aggregate over ``rows``.  A missing input, or a column the
+    reference never fills, is not counted as outside.  Returns (keys..., rows,
+    outside, outside_share, <col>_outside per column).
+    """
+    cols = list(cols)
+    aggs = []
+    for c in cols:
+        v = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        aggs += [F.min(v).alias(f"{c}__lo"), F.max(v).alias(f"{c}__hi")]
+    bounds = reference.agg(*aggs).collect()[0]
+    flags = {}
+    for c in cols:
+        lo, hi = bounds[f"{c}__lo"], bounds[f"{c}__hi"]
+        v = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        if lo is None:
+            flags[c] = F.lit(False)
+        else:
+            flags[c] = F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False))
+    any_outside = F.lit(False)
+    for f in flags.values():
+        any_outside = any_outside | f
+    per_group = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(any_outside).alias("outside"),
+        *[F.count_if(f).alias(f"{c}_outside") for c, f in flags.items()],
+    )
+    return per_group.select(
+        *keys, "rows", "outside", (F.col("outside") / F.col("rows")).alias("outside_share"), *[f"{c}_outside" for c in cols]
+    )

@@ -231,3 +231,23 @@ def test_single_value_and_empty_inputs(spark):
     assert gaussian_density(one, "v", 10, 5).count() == 0
     empty = one.where(F.col("v") > 100)
     assert [r["n"] for r in equal_width_histogram(empty, "v", 3).collect()] == [0, 0, 0]
+
+
+def test_outside_reference_ranges_matches_brute_force(spark):
+    from hearth.operators.profile import outside_reference_ranges
+
+    # Made-up reference and request rows; one request column is always missing in the reference.
+    ref = spark.createDataFrame([(10.0, 1, None), (20.0, 3, None), (None, 2, None)], "a double, b int, c double")
+    req = [("x", 5.0, 2, 1.0), ("x", 15.0, 4, 2.0), ("x", None, 1, None), ("y", 25.0, 0, 3.0), ("y", 20.0, 3, None)]
+    got = outside_reference_ranges(
+        spark.createDataFrame(req, "g string, a double, b int, c double"), ref, ["a", "b", "c"], ["g"]
+    ).toPandas().set_index("g")
+    for g in ["x", "y"]:
+        mine = [r for r in req if r[0] == g]
+        a_out = [r[1] is not None and not 10.0 <= r[1] <= 20.0 for r in mine]
+        b_out = [r[2] is not None and not 1 <= r[2] <= 3 for r in mine]
+        assert got.loc[g, "rows"] == len(mine)
+        assert got.loc[g, "a_outside"] == sum(a_out) and got.loc[g, "b_outside"] == sum(b_out)
+        assert got.loc[g, "c_outside"] == 0
+        assert got.loc[g, "outside"] == sum(x or y for x, y in zip(a_out, b_out))
+        assert abs(got.loc[g, "outside_share"] - got.loc[g, "outside"] / len(mine)) < 1e-12
