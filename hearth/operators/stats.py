@@ -26,39 +26,54 @@ def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns over rows where both are present.
 
     Returns (col_a, col_b, n, r); r is null when n < 2 or either column is
-    constant on those rows.  One aggregate computes all unordered pairs.
+    constant on those rows.  Each row is expanded into one (pair, x, y) entry
+    per unordered pair where both values are present, and one grouped aggregate
+    keyed by the pair computes the co-moments.  Keeping the aggregate narrow
+    (a few buffer fields per group instead of a few per pair) keeps it inside
+    generated code; map-side combining leaves one row per pair and task to
+    shuffle, and the table is scanned once.
     """
     cols = list(cols)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = _num(a).isNotNull() & _num(b).isNotNull()
-            xa = F.when(both, _num(a))
-            xb = F.when(both, _num(b))
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [
-                F.count_if(both).alias(f"n_{tag}"),
-                F.covar_pop(xa, xb).alias(f"c_{tag}"),
-                F.var_pop(xa).alias(f"va_{tag}"),
-                F.var_pop(xb).alias(f"vb_{tag}"),
-            ]
-            pairs.append((a, b, tag))
-    row = df.agg(*aggs).collect()[0]
+    spark = df.sparkSession
+    schema = "col_a string, col_b string, n bigint, r double"
+    if not cols:
+        return spark.createDataFrame([], schema)
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), _num(cols[i]).alias("x"), _num(cols[j]).alias("y"))
+            for i, j in pairs
+        ]
+    )
+    present = F.filter(entries, lambda e: e["x"].isNotNull() & e["y"].isNotNull())
+    long = df.select(F.explode(present).alias("e")).select("e.i", "e.j", "e.x", "e.y")
+    moments = {
+        (r["i"], r["j"]): r
+        for r in long.groupBy("i", "j")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.covar_pop("x", "y").alias("c"),
+            F.var_pop("x").alias("va"),
+            F.var_pop("y").alias("vb"),
+        )
+        .collect()
+    }
     out = []
-    for a, b, tag in pairs:
-        n = row[f"n_{tag}"]
-        c, va, vb = row[f"c_{tag}"], row[f"va_{tag}"], row[f"vb_{tag}"]
+    for i, j in pairs:
+        a, b = cols[i], cols[j]
+        m = moments.get((i, j))
+        n = int(m["n"]) if m else 0
+        c, va, vb = (m["c"], m["va"], m["vb"]) if m else (None, None, None)
         if n < 2 or va is None or vb is None or va == 0 or vb == 0:
             r = None
-        elif a == b:
+        elif i == j:
             r = 1.0
         else:
             r = c / math.sqrt(va * vb)
-        out.append((a, b, int(n), r))
-        if a != b:
-            out.append((b, a, int(n), r))
-    return df.sparkSession.createDataFrame(out, "col_a string, col_b string, n bigint, r double")
+        out.append((a, b, n, r))
+        if i != j:
+            out.append((b, a, n, r))
+    return spark.createDataFrame(out, schema)
 
 
 def chi2_sf(x: float, dof: int) -> float:
