@@ -42,12 +42,12 @@ def fit_group_medians(df: DataFrame, cols: Sequence[str], group: str) -> DataFra
     Returns (column, <group>, median, n); the global row has a null group.
     """
     long = _long(df, cols, group, as_text=False)
-    per_group = exact_quantiles(long.where(F.col(group).isNotNull()), ["column", group], "value", {"median": 0.5})
-    overall = exact_quantiles(long, ["column"], "value", {"median": 0.5}).withColumn(
-        group, F.lit(None).cast("string")
-    )
-    cols_out = ["column", group, "median", "n"]
-    return per_group.select(*cols_out).unionByName(overall.select(*cols_out))
+    # One ranking pass serves both levels: rows of a known group appear under their group,
+    # and every row appears once more under a null group that stands for the whole table.
+    whole = long.withColumn(group, F.lit(None).cast(df.schema[group].dataType))
+    stacked = long.where(F.col(group).isNotNull()).unionByName(whole)
+    medians = exact_quantiles(stacked, ["column", group], "value", {"median": 0.5})
+    return medians.select("column", F.col(group).cast("string").alias(group), "median", "n")
 
 
 # ---------------------------------------------------------------- modes
