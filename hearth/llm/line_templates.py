@@ -5,8 +5,8 @@ tokens and their leading tokens.  Within a leaf, tokens that many documents shar
 position are the template's text, the others its variable fields.  Templates that recur
 across unrelated documents are boilerplate, and their lines are dropped.
 
-Copies of one document are not unrelated: they share nearly all leaves, so their smallest
-leaf number is the same and they count as one.
+Copies of one document are not unrelated: their longest line starts with the same tokens,
+so they count as one.
 """
 
 from __future__ import annotations
@@ -27,11 +27,16 @@ def tokens(line: Column) -> Column:
     return F.transform(F.split(F.trim(line), r"\s+"), lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
 
 
+def leading(line: Column) -> Column:
+    """The line's leading tokens, those with a digit as a field."""
+    start = F.slice(F.split(F.trim(line), r"\s+", LEADING + 1), 1, LEADING)
+    return F.transform(start, lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
+
+
 def leaf(line: Column) -> Column:
     """Number of the tree's leaf: token count and leading tokens.  Null for lines too short for a template."""
-    head = F.split(F.trim(line), r"\s+")
-    start = F.transform(F.slice(head, 1, LEADING), lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
-    return F.when(F.size(head) >= SHORTEST, F.xxhash64(F.size(head), start))
+    n = F.size(F.split(F.trim(line), r"\s+"))
+    return F.when(n >= SHORTEST, F.xxhash64(n, leading(line)))
 
 
 def drop_recurring_lines(spark: SparkSession, documents: DataFrame, *, min_documents: int = 20, min_fixed: float = 0.5) -> DataFrame:
@@ -42,7 +47,8 @@ def drop_recurring_lines(spark: SparkSession, documents: DataFrame, *, min_docum
     null, and a text that loses all its lines becomes empty.  Rows may repeat, other columns pass through.
     """
     lines = documents.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("_text"), F.split("text", "\n").alias("lines"))
-    leaves = lines.withColumn("leaves", F.transform("lines", leaf)).withColumn("family", F.array_min("leaves"))
+    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line).alias("length"), line.alias("line"))))["line"]
+    leaves = lines.withColumn("leaves", F.transform("lines", leaf)).withColumn("family", F.xxhash64(leading(longest)))
     each = leaves.select("doc_id", "_text", "family", F.posexplode(F.arrays_zip("leaves", "lines")).alias("at", "found"))
     each = each.select("doc_id", "_text", "family", "at", F.col("found.leaves").alias("leaf"), F.col("found.lines").alias("line"))
     seen = leaves.select("family", F.explode(F.array_distinct("leaves")).alias("leaf")).where("leaf is not null").distinct()

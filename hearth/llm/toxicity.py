@@ -58,8 +58,9 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, *, size:
     clean_with = np.bincount(np.concatenate([b for (b, _), t in zip(bags, toxic, strict=True) if not t]), minlength=1 << BITS)
     telling = (texts_with >= max(2, len(bags) * RARE)) & (clean_with <= (toxic == 0).sum() * COMMON)
     bags = [(b[telling[b]], s[telling[b]]) for b, s in bags]
-    row = np.repeat(np.arange(len(bags)), [len(b) for b, _ in bags])
-    used, gram = np.unique(np.concatenate([b for b, _ in bags]), return_inverse=True)
+    row = np.repeat(np.arange(len(bags), dtype=np.int32), [len(b) for b, _ in bags])
+    used = np.flatnonzero(telling)
+    gram = (np.cumsum(telling, dtype=np.int32) - 1)[np.concatenate([b for b, _ in bags])]
     share = np.concatenate([s for _, s in bags]).astype(np.float32) * scale
     weight = np.where(toxic == 1, 0.5 / (toxic == 1).sum(), 0.5 / (toxic == 0).sum())
     params = [rng.normal(0, 0.01, (len(used), size)).astype(np.float32), rng.normal(0, 0.5, (size, 2)).astype(np.float32), np.zeros(2, np.float32)]
@@ -91,7 +92,7 @@ def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return found.astype(np.uint32), (counts / max(1, len(grams))).astype(np.float32)
 
 
-def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "toxic", *, per_class: int = 2000) -> ToxicityModel:
+def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "toxic", *, per_class: int = 1200) -> ToxicityModel:
     """Fit on about ``per_class`` labelled texts of each class, chosen by a hash of their content.
 
     Only their bags of n-grams reach the driver.  Rows without text or label are left out.
