@@ -8,6 +8,7 @@ insult shares most n-grams with the forms seen in training, so it scores alike.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,20 +93,27 @@ def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return found.astype(np.uint32), (counts / max(1, len(grams))).astype(np.float32)
 
 
-def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "toxic", *, per_class: int = 1200) -> ToxicityModel:
-    """Fit on about ``per_class`` labelled texts of each class, chosen by a hash of their content.
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, *, per_class: int = 1200) -> ToxicityModel:
+    """Fit on about ``per_class`` documents (doc_id, text) of each class in labels (doc_id, toxic).
 
-    Only their bags of n-grams reach the driver.  Rows without text or label are left out.
+    They are chosen by a hash of their id.  One task trains on them and returns the
+    weights.  Documents without text and labels other than 0 and 1 are left out.
     """
-    usable = labelled.where(F.col(text).isNotNull() & F.col(toxic).isin(0, 1)).select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    totals = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
     share = F.when(F.col("toxic") == 1, per_class / max(totals.get(1, 1), 1)).otherwise(per_class / max(totals.get(0, 1), 1))
-    packed = F.pandas_udf(lambda texts: pd.DataFrame([(b.tobytes(), s.tobytes()) for b, s in map(bag, texts)], columns=["buckets", "shares"]), "buckets binary, shares binary")
-    sample = usable.where(drawn <= share).limit(4 * per_class).select("toxic", packed("text").alias("bag")).select("toxic", "bag.*").toPandas().sort_values(["toxic", "buckets"])
-    bags = [(np.frombuffer(b, np.uint32), np.frombuffer(s, np.float32)) for b, s in zip(sample["buckets"], sample["shares"], strict=True)]
-    prior = totals.get(1, 0) / max(1, sum(totals.values()))
-    return train(bags, sample["toxic"].to_numpy(int), prior=min(max(prior, 0.001), 0.999))
+    chosen = F.broadcast(known.where(drawn <= share).limit(4 * per_class))
+    sample = documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic")
+    prior = min(max(totals.get(1, 0) / max(1, sum(totals.values())), 0.001), 0.999)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = sorted((i, toxic, text) for batch in batches for i, text, toxic in batch.itertuples(index=False))
+        model = train([bag(text) for _, _, text in rows], np.array([toxic for _, toxic, _ in rows], int), prior=prior)
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    row = sample.repartition(1).mapInPandas(fit, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(row["weights"], np.float32), row["bias"]) if row else train([], np.zeros(0, int))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
@@ -119,8 +127,7 @@ def _in_fit() -> Column:
 
 def model_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the labelled documents, leaving a third of all ids out for measuring."""
-    known = labels.where(_in_fit()).select("doc_id", "toxic")
-    return fit_toxicity_model(documents.select("doc_id", "text").join(known, "doc_id"))
+    return fit_toxicity_model(documents, labels.where(_in_fit()))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ def test_unseen_spellings_of_insults(spark):
     plain = ["the sun is over the hill", "we walk to the river", "bread and salt on the table", "rain falls in the night"]
     rows = [(f"{t} {w}", 0) for t in plain for w in ("stone", "lamp", "door", "tree")]
     rows += [(f"{t} grobzan{w}", 1) for t in plain for w in ("ta", "lo", "mi", "re")] + [(None, 1), ("x", None)]
-    model = fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = fit_toxicity_model(df, df)
+    assert fit_toxicity_model(df.where("false"), df).score("x") < 0.5
     assert model.score("we walk to the river grobzanku") > 0.7 > 0.3 > model.score("we walk to the river window")
     odd = spark.createDataFrame([(None,), ("",), ("ok " * 500_000,)], "text string")
     assert all(0 <= r[0] <= 1 for r in odd.select(toxicity_score(F.col("text"), model)).collect())
