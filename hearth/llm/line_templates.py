@@ -68,7 +68,7 @@ def drop_recurring_lines(spark: SparkSession, documents: DataFrame, *, min_docum
     dropped = stored(spark, matched.join(recurring, "template").groupBy("doc_id", "_text").agg(F.collect_set("at").alias("_dropped")), "dropped")
 
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i))
-    joined = documents.withColumn("_text", F.xxhash64("text")).join(dropped, ["doc_id", "_text"], "left")
+    joined = documents.withColumn("_text", F.xxhash64("text")).join(dropped.hint("merge"), ["doc_id", "_text"], "left")
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     others = [c for c in documents.columns if c != "n_lines_dropped"]
     return joined.withColumn("n_lines_dropped", F.coalesce(F.size("_dropped"), F.lit(0))).withColumn("text", text).select(*others, "n_lines_dropped")
