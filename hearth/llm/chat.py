@@ -11,6 +11,8 @@ Everything is a DataFrame expression; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"\\({CONTROL})", "$1")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even where a lambda inside reads it for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def render(turns: Column) -> Column:
     """One string from an array of (role, text) structs."""
     return F.array_join(F.transform(turns, lambda t: F.concat(F.lit("<s>"), t["role"], F.lit(" [INST] "), t["text"], F.lit(" [/INST]</s>"))), "")
@@ -33,20 +40,22 @@ def render(turns: Column) -> Column:
 
 def parse(formatted: Column) -> Column:
     """The (role, text) structs of a rendered string; null unless its control strings follow the grammar."""
-    parts = F.split(formatted, BARE_CONTROL)
     marks = F.array_join(F.regexp_extract_all(formatted, F.lit(rf"({BARE_CONTROL})"), F.lit(1)), "")
-    n = F.floor(F.size(parts) / 4).cast("int")
-    well_formed = marks == F.repeat(F.lit("<s>[INST][/INST]</s>"), n)
 
-    def turn(i: Column) -> Column:
-        role, text = F.get(parts, 4 * i + 1), F.get(parts, 4 * i + 2)
-        return F.struct(
-            unescape(F.substring(role, F.lit(1), F.length(role) - 1)).alias("role"),
-            unescape(F.substring(text, F.lit(2), F.length(text) - 2)).alias("text"),
-        )
+    def read(parts: Column) -> Column:
+        n = F.floor(F.size(parts) / 4).cast("int")
+
+        def turn(i: Column) -> Column:
+            role, text = F.get(parts, 4 * i + 1), F.get(parts, 4 * i + 2)
+            return F.struct(
+                unescape(F.substring(role, F.lit(1), F.length(role) - 1)).alias("role"),
+                unescape(F.substring(text, F.lit(2), F.length(text) - 2)).alias("text"),
+            )
+
+        turns = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), turn)).otherwise(F.array().cast("array<struct<role:string,text:string>>"))
+        return F.when(marks == F.repeat(F.lit("<s>[INST][/INST]</s>"), n), turns)
 
-    turns = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), turn)).otherwise(F.array().cast("array<struct<role:string,text:string>>"))
-    return F.when(well_formed, turns)
+    return let(F.split(formatted, BARE_CONTROL), read)
 
 
 def loss_spans(formatted: Column, role: str = "assistant") -> Column:
@@ -88,7 +97,8 @@ def format_conversations(rows: DataFrame) -> DataFrame:
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Sizes and digests of formatted conversations: all turns, and the texts under the loss mask."""
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform("loss_mask", lambda s: unescape(F.substring(F.col("formatted"), s["start"] + 1, s["length"]))), "")
+    texts = let(F.col("formatted"), lambda whole: F.transform("loss_mask", lambda s: unescape(F.substring(whole, s["start"] + 1, s["length"]))))
+    learned = F.array_join(texts, "")
     return formatted.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"), learned.alias("learned"), F.length("formatted").cast("long").alias("formatted_chars")).select(
         "conv_id", "n_turns", "turns_sha256", F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars"
     )
