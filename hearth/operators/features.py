@@ -135,7 +135,8 @@ def fit_standard_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def fit_vocabulary(df: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Sorted distinct non-null levels per source with row counts; the first level is the baseline.
 
-    Returns (source, level, baseline, indicator, n).  Indicator names replace any
+    Returns (source, level, baseline, indicator, n).  Indicator names leave out a source's
+    ``_label`` ending and replace any
     character other than a letter, digit or '_' with '_'.
     """
     long = _long(df, sources, None, as_text=True).where(F.col("value").isNotNull())
@@ -145,7 +146,7 @@ def fit_vocabulary(df: DataFrame, sources: Sequence[str]) -> DataFrame:
     first = counts.groupBy("source").agg(F.min("level").alias("_first"))
     joined = counts.join(first, "source")
     baseline = F.col("level") == F.col("_first")
-    indicator = F.regexp_replace(F.concat(F.col("source"), F.lit("_"), F.col("level")), r"[^0-9A-Za-z_]", "_")
+    indicator = F.regexp_replace(F.concat(F.regexp_replace("source", "_label$", ""), F.lit("_"), F.col("level")), r"[^0-9A-Za-z_]", "_")
     return joined.select(
         "source",
         "level",
@@ -307,13 +308,13 @@ class FeatureState:
         cols = {}
         for s in sources:
             for level in self.levels.get(s, [])[1:]:
-                cols[safe_name(f"{s}_{level}")] = F.coalesce(
+                cols[safe_name(f"{s.removesuffix('_label')}_{level}")] = F.coalesce(
                     (F.col(s).cast("string") == F.lit(level)).cast("int"), F.lit(0)
                 )
         return df.withColumns(cols) if cols else df
 
     def indicator_names(self, sources: Sequence[str]) -> list[str]:
-        return [safe_name(f"{s}_{lvl}") for s in sources for lvl in self.levels.get(s, [])[1:]]
+        return [safe_name(f"{s.removesuffix('_label')}_{lvl}") for s in sources for lvl in self.levels.get(s, [])[1:]]
 
 
 def derived_columns(

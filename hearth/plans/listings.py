@@ -148,7 +148,7 @@ def fit_state(train: DataFrame) -> DataFrame:
 
 def save_state(state: DataFrame, path: str) -> DataFrame:
     """Save the state table and read it back; later passes use only what was read back."""
-    state.coalesce(1).write.mode("errorifexists").parquet(path)
+    state.repartition(1).write.mode("errorifexists").parquet(path)
     return state.sparkSession.read.parquet(path)
 
 

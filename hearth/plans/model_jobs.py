@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import (
@@ -201,19 +202,16 @@ class Refit:
     tuned: dict
 
 
-def refit_all(spark: SparkSession, tables_dir: str, search: str = "compact") -> Refit:
-    """Tune the three families, then refit each from its saved best setting, plus ols and tree."""
+def refit_all(spark: SparkSession, tables_dir: str, search: str = "compact", wanted: Sequence[str] = ("ols", "tree", *FAMILIES)) -> Refit:
+    """Train the wanted models.  The search has refitted each tuned family's best setting on all training rows."""
     data = model_data(spark, tables_dir)
-    models = {
-        "ols": M.ols_estimator(P.LABEL_COL).fit(data.train),
-        "tree": M.tree_estimator(P.LABEL_COL, P.SEED).fit(data.train),
-    }
+    plain = {"ols": lambda: M.ols_estimator(P.LABEL_COL), "tree": lambda: M.tree_estimator(P.LABEL_COL, P.SEED)}
+    models = {name: make().fit(data.train) for name, make in plain.items() if name in wanted}
     tuned = {}
     for family in FAMILIES:
-        t = tune(spark, data, family, _search_plan(family, search))
-        tuned[family] = t
-        setting = _load_json(spark, t.params_path)
-        models[family] = _builder(family, data)(setting).fit(data.train)
+        if family in wanted:
+            tuned[family] = tune(spark, data, family, _search_plan(family, search))
+            models[family] = tuned[family].model
     preds = None
     for name, model in models.items():
         p = _predictions(model, data.test, name)
@@ -244,7 +242,7 @@ def _blend(preds: DataFrame) -> DataFrame:
 
 def blend_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equal and 0.8/0.1/0.1 blends of the refitted forest and boosted models' test predictions."""
-    return _blend(refit_all(spark, tables_dir).predictions)
+    return _blend(refit_all(spark, tables_dir, wanted=P.BLEND_MODELS).predictions)
 
 
 def _leaderboard(refit: Refit) -> DataFrame:
@@ -269,7 +267,7 @@ def holdout_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_band_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving model's accuracy per band of actual price on the test month."""
-    refit = refit_all(spark, tables_dir)
+    refit = refit_all(spark, tables_dir, wanted=[P.SERVING_MODEL])
     actual = refit.data.test.select(*P.ROW_KEY, F.col("ClosePrice").alias("a"))
     preds = refit.predictions.where(F.col("model") == P.SERVING_MODEL).select(*P.ROW_KEY, F.col("predicted").alias("d"))
     return EV.band_metrics(preds.join(actual, P.ROW_KEY), "a", "d", P.BAND_EDGES, P.BAND_LABELS)
