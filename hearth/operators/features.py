@@ -266,8 +266,7 @@ class FeatureState:
         """Own value, else the group's median or mode, else the global one."""
         types = types or {f.name: f.dataType for f in df.schema.fields}
         lookup = self.group_lookup()
-        # Group values are bounded by the ZIP-prefix range, so the lookup is tiny.
-        joined = df.join(F.broadcast(lookup), F.col(self.group) == F.col("_grp"), "left")
+        joined = df.join(lookup, F.col(self.group) == F.col("_grp"), "left")
         out = joined
         for c, g in self.global_median.items():
             if c in df.columns:

@@ -44,7 +44,8 @@ def running_position(
     row weighs 1, so ``_before`` is the 0-based row number within the group.
     """
     keys = list(keys)
-    parts = partitions or shuffle_partitions(df.sparkSession)
+    # Several slices for each later task, as slice numbers are hashed to tasks unevenly.
+    parts = partitions or 4 * shuffle_partitions(df.sparkSession)
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     sliced = (
         df.withColumn("_w", w)

@@ -139,8 +139,7 @@ def kruskal_wallis(df: DataFrame, cats: Sequence[str], target: str, min_obs: int
     )
     sizes = long.groupBy("column", "level").agg(F.count(F.lit(1)).alias("size"))
     kept_levels = sizes.where(F.col("size") >= min_obs).select("column", "level")
-    # Levels of a category: small next to the rows, so the semi-join broadcasts them.
-    kept = long.join(F.broadcast(kept_levels), ["column", "level"], "left_semi")
+    kept = long.join(kept_levels, ["column", "level"], "left_semi")
     ranks = value_ranks(kept, ["column"], "_y")
     per_level_value = kept.groupBy("column", "level", "_y").agg(F.count(F.lit(1)).alias("c"))
     joined = per_level_value.join(ranks.select("column", "_y", "midrank"), ["column", "_y"])

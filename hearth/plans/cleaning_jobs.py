@@ -88,7 +88,7 @@ def cleaning_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_invalid_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows that fail a row rule, each with the names of every rule it fails.
 
-    The quarantine table is written; rows failing no rule pass on to cleaning.
+    The quarantine table is written, and so are the rows failing no rule, unchanged, for cleaning.
     """
     rows, _ = L.split_rows(spark, tables_dir)
     train = rows.where(F.col("split") == "train")
@@ -109,6 +109,7 @@ def quarantine_invalid_listings(spark: SparkSession, tables_dir: str) -> DataFra
             lambda x: x.isNotNull(),
         ),
     )
+    checked.where(F.size("failed") == 0).select(train.columns).write.parquet(work_dir(spark, "passed_listings"))
     bad = checked.where(F.size("failed") > 0).select("source_file", "file_row", "ListingId", "failed")
     return L.write_table(bad, work_dir(spark, "quarantine"))
 

@@ -96,7 +96,8 @@ def clean_side(rows: DataFrame, side: str, zip_exclude=()) -> CleanRun:
     s4 = s3.where(C.in_range(P.AREA_COL, 0.0, False, None, False))
     s5 = s4.where(C.box("Latitude", "Longitude", P.LAT_RANGE, P.LON_RANGE))
     s6 = s5.where(C.all_rules(P.PLAUSIBLE_RULES))
-    s7 = C.first_per_key(s6, P.DEDUPE_KEY, P.SOURCE_ORDER)
+    # Both the sparse rule and every later step read these rows, so they are stored once.
+    s7 = write_table(C.first_per_key(s6, P.DEDUPE_KEY, P.SOURCE_ORDER), work_dir(rows.sparkSession, f"deduplicated_{side}"))
     run.sparse = C.sparse_columns(s7, P.SPARSE_MAX_PCT)
     s8 = C.drop_present(s7, run.sparse)
     s9 = C.with_code_prefix(s8, P.POSTAL_COL, P.ZIP_COL).where(C.prefix_in_range(P.ZIP_COL, *P.ZIP_RANGE, exclude=zip_exclude))

@@ -12,11 +12,12 @@ of a search reads it many times.
 from __future__ import annotations
 
 import json
-import math
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     GBTRegressionModel,
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import evaluate as EV
+from hearth.operators import features as FS
 from hearth.operators import models as M
 from hearth.plans import feature_jobs as FJ
 from hearth.plans import listings as L
@@ -34,7 +36,6 @@ from hearth.plans import preset as P
 from hearth.session import work_dir
 
 TEST_LABEL = "log1p_ClosePrice"
-ROWS_PER_PARTITION = 200_000
 FAMILIES = ["forest", "boost_depth", "boost_leaf"]
 MODEL_CLASSES = {
     "ols": LinearRegressionModel,
@@ -69,6 +70,7 @@ class ModelData:
     features: list[str]
     train_rows: int
     test_path: str
+    state: FS.FeatureState
 
 
 def model_data(spark: SparkSession, tables_dir: str) -> ModelData:
@@ -86,12 +88,9 @@ def model_data(spark: SparkSession, tables_dir: str) -> ModelData:
     train = L.write_table(train, work_dir(spark, "model_train"))
     test_path = work_dir(spark, "model_test")
     test = L.write_table(test, test_path)
-    rows = train.count()
-    # Iterative fits pay a scheduling cost per task: keep partitions near ROWS_PER_PARTITION
-    # rows, then cache, since every fit of a search passes over the table many times.
-    train = train.coalesce(max(1, math.ceil(rows / ROWS_PER_PARTITION))).persist()
-    test = test.coalesce(max(1, math.ceil(max(test.count(), 1) / ROWS_PER_PARTITION))).persist()
-    return ModelData(train, test, features, rows, test_path)
+    # Every fit of a search passes over the table many times.
+    train = train.persist()
+    return ModelData(train, test.persist(), features, train.count(), test_path, state)
 
 
 def _builder(family: str, data: ModelData):
@@ -118,7 +117,7 @@ def tune(spark: SparkSession, data: ModelData, family: str, plan: M.SearchPlan)
     """Random search with cross-validation over the cleaned train folds; saves the best setting and model."""
     settings = M.draw_candidates(SPACES[family], plan.candidates, P.SEED, plan.trees)
     result = M.random_search(
-        _builder(family, data), settings, data.train, P.LABEL_COL, "fold", plan.folds, plan.parallelism, P.SEED
+        _builder(family, data), settings, data.train, P.LABEL_COL, "fold", plan.folds, plan.parallelism
     )
     test_r2 = M.r2(result.best_model.transform(data.test), TEST_LABEL)
     out = work_dir(spark, f"tuned_{family}")
@@ -149,19 +148,19 @@ def _search_plan(family: str, search: str) -> M.SearchPlan:
     return (FULL_SEARCH if search == "full" else COMPACT_SEARCH)[family]
 
 
-def tune_random_forest(spark: SparkSession, tables_dir: str, search: str = "compact") -> DataFrame:
+def tune_random_forest(spark: SparkSession, tables_dir: str, search: str = "full") -> DataFrame:
     """Random search over the forest space with five contiguous folds; refits and saves the best."""
     data = model_data(spark, tables_dir)
     return tune(spark, data, "forest", _search_plan("forest", search)).table
 
 
-def tune_depthwise_booster(spark: SparkSession, tables_dir: str, search: str = "compact") -> DataFrame:
+def tune_depthwise_booster(spark: SparkSession, tables_dir: str, search: str = "full") -> DataFrame:
     """Random search over the depth-limited booster space; refits and saves the best."""
     data = model_data(spark, tables_dir)
     return tune(spark, data, "boost_depth", _search_plan("boost_depth", search)).table
 
 
-def tune_leaf_budget_booster(spark: SparkSession, tables_dir: str, search: str = "compact") -> DataFrame:
+def tune_leaf_budget_booster(spark: SparkSession, tables_dir: str, search: str = "full") -> DataFrame:
     """Random search over the leaf-budget booster space; its refitted best is the serving model."""
     data = model_data(spark, tables_dir)
     return tune(spark, data, "boost_leaf", _search_plan("boost_leaf", search)).table
@@ -207,11 +206,14 @@ def refit_all(spark: SparkSession, tables_dir: str, search: str = "compact", wan
     data = model_data(spark, tables_dir)
     plain = {"ols": lambda: M.ols_estimator(P.LABEL_COL), "tree": lambda: M.tree_estimator(P.LABEL_COL, P.SEED)}
     models = {name: make().fit(data.train) for name, make in plain.items() if name in wanted}
-    tuned = {}
-    for family in FAMILIES:
-        if family in wanted:
-            tuned[family] = tune(spark, data, family, _search_plan(family, search))
-            models[family] = tuned[family].model
+    families = [family for family in FAMILIES if family in wanted]
+
+    def search_family(family: str) -> Tuned:
+        return tune(spark, data, family, _search_plan(family, search))
+
+    with ThreadPool(max(1, len(families))) as pool:
+        tuned = dict(zip(families, pool.map(inheritable_thread_target(spark)(search_family), families, chunksize=1)))
+    models |= {family: found.model for family, found in tuned.items()}
     preds = None
     for name, model in models.items():
         p = _predictions(model, data.test, name)

@@ -44,13 +44,15 @@ def stream_new_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_month_stream(spark, tables_dir, stream_source(tables_dir, "landing_files"), work_dir(spark, "month_stream"))
 
 
-def run_scoring_stream(spark: SparkSession, tables_dir: str, requests_source: str, out: str) -> DataFrame:
-    """Drain a request stream through the serving model into ``out``/scores."""
-    serving = SJ.load_serving(spark, SJ.build_serving(spark, tables_dir))
+def run_scoring_stream(spark: SparkSession, serving_folder: str, requests_source: str, out: str) -> DataFrame:
+    """Drain a request stream through a saved serving model into ``out``/scores.
+
+    A restart with the same folders goes on where the stream stopped, with the same model.
+    """
     query = start_scoring_stream(
         spark,
         requests_source,
-        serving,
+        SJ.load_serving(spark, serving_folder),
         os.path.join(out, "scores"),
         os.path.join(out, "quarantine"),
         os.path.join(out, "checkpoint"),
@@ -59,8 +61,7 @@ def run_scoring_stream(spark: SparkSession, tables_dir: str, requests_source: st
     return spark.read.parquet(os.path.join(out, "scores")).select("request_id", "estimate", "error")
 
 
-def stream_request_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_request_scores(spark: SparkSession, tables_dir: str, serving_folder: str | None = None) -> DataFrame:
     """Valuation requests scored as they arrive, with the same rows as batch scoring."""
-    return run_scoring_stream(
-        spark, tables_dir, stream_source(tables_dir, "valuation_requests"), work_dir(spark, "score_stream")
-    )
+    folder = serving_folder or SJ.build_serving(spark, tables_dir)
+    return run_scoring_stream(spark, folder, stream_source(tables_dir, "valuation_requests"), work_dir(spark, "score_stream"))

@@ -66,7 +66,6 @@ def test_search_scores_every_setting_and_keeps_the_best(linear):
         "fold",
         folds=3,
         parallelism=2,
-        seed=3,
     )
     assert len(result.scores) == 2
     assert result.best_index == int(np.argmax(result.scores))
