@@ -64,7 +64,9 @@ def drop_recurring_lines(spark: SparkSession, documents: DataFrame, *, min_docum
 
     keyed = likely.select("doc_id", "_text", "family", "at", F.size(tokens(F.col("line"))).alias("of"), F.xxhash64("leaf", tokens(F.col("line"))).alias("key"))
     matched = stored(spark, keyed.join(template, "key").where(F.col("n") >= min_fixed * F.col("of")).select("doc_id", "_text", "family", "at", "template"), "templates")
-    recurring = matched.select("template", "family").distinct().groupBy("template").count().where(F.col("count") >= min_documents).select("template")
+    families = matched.select("template", "family").distinct().groupBy("template").count()
+    # Stored, so that its known size spares the join a shuffle by template, where a common one would fill a task.
+    recurring = stored(spark, families.where(F.col("count") >= min_documents).select("template"), "recurring")
     dropped = stored(spark, matched.join(recurring, "template").groupBy("doc_id", "_text").agg(F.collect_set("at").alias("_dropped")), "dropped")
 
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i))
