@@ -19,6 +19,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hearth.llm.common import stored
 from hearth.sources import read_table
@@ -41,6 +42,19 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _plain_tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary)
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The text's ids, special tokens in it included."""
+    try:
+        return encoder(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # the fast encoder's regex runs out of stack on about a million white-space characters in a row
+        return np.array(_plain_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, *, capacity: int = 1024, end_id: int = 2, keep_ids: bool = False) -> DataFrame:
     """Pieces of each document's ids, ``end_id`` included: doc_id, piece, start, length, ids_crc32.
 
@@ -52,11 +66,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, *, capacity: int = 1024,
         vocabulary = file.read()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary).encode_to_numpy
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text or "", vocabulary), end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0

@@ -14,7 +14,7 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json
 
 
 def test_pieces_and_places(spark):
-    texts = ["", None, "a <|endoftext|> b \n\n  c'll 12", "Überß 😀 " * 900, "word " * 1022, "word " * 1023, "word " * 1024, "x" * 5000] + ["some words here"] * 40
+    texts = ["", None, "a <|endoftext|> b \n\n  c'll 12", "Überß 😀 " * 900, "word " * 1022, "word " * 1023, "word " * 1024, "x" * 5000, "a" + " " * 1_200_000 + "b"] + ["some words here"] * 40
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, offset string")
     rows = pack_documents(spark, df, TOKENIZER).collect()
     own = Tokenizer.from_file(TOKENIZER)
