@@ -52,8 +52,9 @@ class Items:
         """Keep as seeds the trigrams that are the rarest of some ``WINDOW`` neighbours in their item."""
         many = np.array([found_in.get(int(c), 0) for c in self.codes])
         keep = np.zeros(len(many), bool)
+        sizes = np.bincount(self.item)
         for first in np.flatnonzero(self.at == 0):
-            n = int((self.item == self.item[first]).sum())
+            n = int(sizes[self.item[first]])
             for start in range(first, first + max(1, n - WINDOW + 1)):
                 keep[start + int(many[start : min(start + WINDOW, first + n)].argmin())] = True
         order = np.argsort(self.codes[keep], kind="stable")
