@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions import nearest_point_km
+from hearth.operators import clean as C
 from hearth.operators import features as FS
 from hearth.operators.ranking import exact_quantiles, row_positions
 from hearth.plans import listings as L
@@ -202,3 +203,28 @@ def fold_assignment(rows: DataFrame, folds: int) -> DataFrame:
     p = F.col("position")
     fold = F.when(p < big, F.floor(p / (q + 1))).otherwise(rem + F.floor((p - big) / q))
     return pos.select(*P.ROW_KEY, fold.cast("int").alias("fold"))
+
+
+def prepare_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model-ready train and test rows: label, the fixed features and each row's ZIP-prefix indicator.
+
+    All state is fitted on train rows.  Both tables are also written with one 0/1 column per ZIP-prefix
+    indicator, the same on both sides, and without columns that name people, offices, addresses or contract dates.
+    """
+    cleaned = {side: L.cleaned_table(spark, tables_dir, side) for side in ("train", "test")}
+    state = L.fitted_state(spark, cleaned["train"])
+    labels = {"train": F.log(P.PRICE_COL), "test": F.log1p(P.PRICE_COL)}
+    written = {}
+    for side, rows in cleaned.items():
+        frame, features = L.model_frame(C.drop_present(rows, P.IDENTIFIER_COLS), state)
+        frame = frame.withColumns({"split": F.lit(side), "label": labels[side]})
+        others = [*P.ROW_KEY, "split", P.PRICE_COL, "label", P.ZIP_COL]
+        written[side] = L.write_table(frame.select(*others, *features), work_dir(spark, f"model_ready_{side}"))
+    both = written["train"].unionByName(written["test"])
+    coded = F.col(P.ZIP_COL).isin(*state.levels.get(P.ZIP_COL, [])[1:])
+    whole = {*P.FLAG_COLS, *(f for f in P.FIXED_FEATURES if f.startswith(P.INDICATOR_PREFIXES))}
+    return both.select(
+        *P.ROW_KEY, "split", P.PRICE_COL, "label",
+        *[F.col(f).cast("int" if f in whole else "double").alias(f) for f in P.FIXED_FEATURES],
+        F.when(coded, F.concat(F.lit(f"{P.ZIP_COL}_"), P.ZIP_COL)).alias("zip_indicator"),
+    )

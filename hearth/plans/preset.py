@@ -83,6 +83,8 @@ FIXED_FEATURES = [
     "AssociationFeeFrequency_Monthly", "AssociationFeeFrequency_Quarterly",
     "AssociationFeeFrequency_SemiAnnually", "Stories_2_0",
 ]
+# How the names of the features that are level indicators begin.
+INDICATOR_PREFIXES = ("Levels_final_", "AssociationFeeFrequency_", "Stories_")
 FLAG_COLS = ["ViewYN", "PoolPrivateYN", "AttachedGarageYN", "FireplaceYN", "NewConstructionYN"]
 LABEL_COL = "log_ClosePrice"
 SEED = 222
