@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents.
 
-Each item is known by its rarest word trigrams: of every few neighbouring ones, that which
-fewest documents contain.  Where a document holds such a seed, Smith-Waterman alignment
-compares the passage around it with the whole item, so edited copies are found as well.
+Every word trigram of an item is a seed.  Where a document holds a seed, and enough of the
+item's words at all, Smith-Waterman alignment compares the passage around it with the whole
+item, so edited copies are found as well.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from hearth.sources import read_table
 
 GRAM = 3
-WINDOW = 4
 SIMILARITY = 0.5
 #: Characters of benchmark text compared with the corpus in one pass.
 BLOCK_CHARS = 1 << 25
@@ -37,6 +36,8 @@ class Items:
         self.item = np.repeat(np.arange(len(own)), [len(g) for g in own])
         self.at = np.concatenate([np.arange(len(g)) for g in own]) if own else np.zeros(0, np.int64)
         self.codes = np.concatenate(own) if own else np.zeros(0, np.int64)
+        order = np.argsort(self.codes, kind="stable")
+        self.codes, self.item, self.at = (x[order] for x in (self.codes, self.item, self.at))
 
     def numbers(self, words: list[str]) -> np.ndarray:
         get = self.number.get
@@ -48,18 +49,6 @@ class Items:
         n = len(self.number) + 1
         return np.where((a > 0) & (b > 0) & (c > 0), (a * n + b) * n + c, -1) if len(numbers) >= GRAM else np.zeros(0, np.int64)
 
-    def keep_rarest(self, found_in: dict[int, int]) -> None:
-        """Keep as seeds the trigrams that are the rarest of some ``WINDOW`` neighbours in their item."""
-        many = np.array([found_in.get(int(c), 0) for c in self.codes])
-        keep = np.zeros(len(many), bool)
-        sizes = np.bincount(self.item)
-        for first in np.flatnonzero(self.at == 0):
-            n = int(sizes[self.item[first]])
-            for start in range(first, first + max(1, n - WINDOW + 1)):
-                keep[start + int(many[start : min(start + WINDOW, first + n)].argmin())] = True
-        order = np.argsort(self.codes[keep], kind="stable")
-        self.codes, self.item, self.at = (x[keep][order] for x in (self.codes, self.item, self.at))
-
 
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """Best local alignment of each row of items with the same row of passages (padded with -1 and -2).
@@ -77,42 +66,55 @@ def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best
 
 
-def _matches(items: Items, texts: list[np.ndarray]) -> Iterator[tuple[int, int, float]]:
-    """(text, item, similarity) for every item that a seed leads to."""
-    todo: set[tuple[int, int, int]] = set()
+def _matches(items: Items, texts: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int, float]]:
+    """(text, item, similarity) for every item that a seed leads to and that reaches ``similarity``."""
+    # An alignment that reaches the similarity has no more surplus words than this.
+    pads = np.array([int((1 - similarity) * len(own)) + 2 for own in items.words], np.int64)
+    present = np.zeros(len(items.number) + 1, bool)
+    todo: list[tuple[int, int, int]] = []
     for k, numbers in enumerate(texts):
         grams = items.grams(numbers)
         where = np.flatnonzero(grams >= 0)
         low, high = np.searchsorted(items.codes, grams[where], "left"), np.searchsorted(items.codes, grams[where], "right")
-        for p, a, b in zip(where[high > low], low[high > low], high[high > low], strict=True):
-            for seed in range(a, b):
-                item = int(items.item[seed])
-                pad = len(items.words[item]) // 4 + 2
-                todo.add((item, k, int(p - items.at[seed]) // pad * pad))
+        n = high - low
+        if not n.any():
+            continue
+        seed = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item = items.item[seed]
+        present[numbers] = True
+        present[0] = False
+        led = np.unique(item)
+        able = led[[present[items.words[i]].mean() >= similarity for i in led]]  # a match needs the item's word in the text
+        present[numbers] = False
+        fits = np.isin(item, able)
+        item, start = item[fits], (np.repeat(where, n) - items.at[seed])[fits]
+        lanes = np.unique(np.c_[item, start // pads[item] * pads[item]], axis=0)
+        todo += [(i, k, at) for i, at in lanes.tolist()]
     lanes = sorted(todo, key=lambda x: (len(items.words[x[0]]), x))
     best: dict[tuple[int, int], float] = {}
     while lanes:
         longest = len(items.words[lanes[-1][0]])
-        part = lanes[-max(1, 500_000 // (2 * longest + 10)) :]
+        width = longest + 3 * int(pads[lanes[-1][0]])
+        part = lanes[-max(1, 500_000 // width) :]
         del lanes[-len(part) :]
         left = np.full((len(part), longest), -1)
-        right = np.full((len(part), 7 * longest // 4 + 8), -2)
+        right = np.full((len(part), width), -2)
         for row, (item, k, start) in enumerate(part):
-            own, pad = items.words[item], len(items.words[item]) // 4 + 2
+            own, pad = items.words[item], int(pads[item])
             left[row, : len(own)] = own
             passage = texts[k][max(0, start - pad) : start + len(own) + 2 * pad]
             right[row, : len(passage)] = passage
         for (item, k, _), score in zip(part, align(left, right), strict=True):
             best[k, item] = max(best.get((k, item), 0.0), float(score) / len(items.words[item]))
-    yield from ((k, item, score) for (k, item), score in best.items())
+    yield from ((k, item, score) for (k, item), score in best.items() if score >= similarity)
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, similarity) for every document that holds a copy of a benchmark item.
 
     ``similarity`` is the alignment's score per word of the item: 1 for an exact copy.  Case and punctuation
-    don't count.  Null texts, and items of fewer than three words, match nothing.  The
-    benchmark is compared in blocks of bounded size, each with all documents.
+    don't count.  A copy has to share three words in a row with its item, so null texts, and items of
+    fewer than three words, match nothing.  The benchmark is compared in blocks of bounded size, each with all documents.
     """
     told = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     blocks = int((told.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
@@ -123,25 +125,12 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, *, similarity:
         rows = told.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         items = Items([(r["item_id"], r["text"]) for r in rows])
 
-        def count(batches: Iterator[pd.DataFrame], items: Items = items) -> Iterator[pd.DataFrame]:
-            known = np.unique(items.codes)
-            total = np.zeros(len(known), np.int64)
-            for batch in batches:
-                for text in batch["text"]:
-                    grams = np.unique(items.grams(items.numbers(WORD.findall(text.lower()))))
-                    at = np.searchsorted(known, grams)
-                    hit = at[(at < len(known)) & (known[np.minimum(at, len(known) - 1)] == grams)] if len(known) else at[:0]
-                    total[hit] += 1
-            yield pd.DataFrame({"code": known[total > 0], "n": total[total > 0]})
-
-        items.keep_rarest({r["code"]: r["n"] for r in texts.mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect()})
-
         def search(batches: Iterator[pd.DataFrame], items: Items = items) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for start in range(0, len(batch), 500):
                     part = batch.iloc[start : start + 500]
                     own = [items.numbers(WORD.findall(text.lower())) for text in part["text"]]
-                    hits = [(part["doc_id"].iloc[k], items.ids[item], score) for k, item, score in _matches(items, own) if score >= similarity]
+                    hits = [(part["doc_id"].iloc[k], items.ids[item], score) for k, item, score in _matches(items, own, similarity)]
                     yield pd.DataFrame(hits, columns=["doc_id", "item_id", "similarity"])
 
         matches = texts.mapInPandas(search, schema)

@@ -41,3 +41,18 @@ def test_exact_and_edited_leaks(spark):
     assert got[1, 0] == 1.0 and 0.7 < got[2, 1] < 1
     assert benchmark_matches(docs, bench.where("false")).count() == 0
     assert benchmark_matches(docs.where("false"), bench).count() == 0
+
+
+def test_leaks_with_every_sixth_word_changed(spark):
+    rng = random.Random(5)
+    item = words(rng, 40)
+    edited = [w if i % 6 != 5 else "changed" for i, w in enumerate(item.split())]
+    parted = item.split()
+    parted[20:20] = words(rng, 17).split()
+    rows = [(1, f"{words(rng, 60)} {' '.join(edited)} {words(rng, 60)}"), (2, " ".join(parted)), (3, words(rng, 90))]
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    exact = [(i, item) for i in range(10, 13)]  # whole copies make the changed places no rarer for the edited one
+    for more in ([], exact):
+        docs = spark.createDataFrame(rows + more, "doc_id long, text string")
+        got = {r["doc_id"]: round(r["similarity"], 3) for r in benchmark_matches(docs, bench).collect()}
+        assert got == {1: 0.7, 2: 0.575} | {i: 1.0 for i, _ in more}
