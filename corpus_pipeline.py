@@ -27,9 +27,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    copies = near_duplicates(spark, docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(spark, copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: the one with the smallest id.
+
+    Rows are told apart by a number of their own, since ids may repeat or be null.
+    """
+    numbered = stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    found = near_duplicates(spark, numbered.select(rank.alias("doc_id"), "text"))
+    copies = found.where("doc_id._row != component_id._row").select("doc_id._row")
+    return numbered.join(stored(spark, copies, "copies"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

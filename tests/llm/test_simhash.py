@@ -7,6 +7,7 @@ import re
 import numpy as np
 import xxhash
 
+from corpus_pipeline import drop_near_duplicates
 from hearth.llm.simhash import fingerprint, near_duplicates, near_links, shard_links
 
 
@@ -67,3 +68,11 @@ def test_documents_with_odd_rows(spark):
     assert len(got) == 7
     assert {r["doc_id"]: r["component_id"] for r in got} == {9: 4, 4: 4, 7: 4, 3: 3, 5: 3, 2: 2}
     assert near_duplicates(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    once, twice, nameless = ("".join(f"{w}{i} " for i in range(40)) for w in ("river", "stone", "cloud"))
+    rows = [(1, once), (2, twice), (2, twice), (3, twice), (None, twice), (None, nameless), (None, nameless), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r["doc_id"], r["text"]) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, once), (2, twice), (None, nameless), (4, None)], key=str)
