@@ -1,12 +1,14 @@
 """Removing boilerplate lines by log templates.
 
 Lines are parsed as log messages are: a tree of fixed depth sorts them by their number of
-tokens and their leading tokens.  Within a leaf, tokens that many documents share at a
-position are the template's text, the others its variable fields.  Templates that recur
-across unrelated documents are boilerplate, and their lines are dropped.
-
-Copies of one document are not unrelated: their longest line starts with the same tokens,
-so they count as one.
+tokens and their leading tokens.  Within a leaf, each line gives several templates: its most
+common tokens, from half of the line on, are the text and the others variable fields.  So a
+field value that many documents share does not split a template, however large the corpus.
+Templates that recur across unrelated documents are boilerplate, and their lines are dropped.
+Long lines that recur word for word are boilerplate in a few unrelated documents already.
+
+Copies of one document are not unrelated.  They are known by their other lines: a min-hash,
+which prefers lines that are not short, leaves out the line that is judged.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ from hearth.sources import read_table
 LEADING = 2
 SHORTEST = 3
 FIELD = "<*>"
+#: Tokens by which a line is recognised in copies of a document, and min-hashes a document has.
+OPENING, HASHES = 4, 3
+#: Characters from which on a line counts no more, so that one long passage does not stand for a document.
+WEIGHT = 80
 
 
 def tokens(line: Column) -> Column:
@@ -39,38 +45,71 @@ def leaf(line: Column) -> Column:
     return F.when(n >= SHORTEST, F.xxhash64(n, leading(line)))
 
 
-def drop_recurring_lines(spark: SparkSession, documents: DataFrame, *, min_documents: int = 20, min_fixed: float = 0.5) -> DataFrame:
+def with_families(lines: DataFrame) -> DataFrame:
+    """One row for each of ``lines``: _row, _text, at, line, and ``families``, min-hashes of the document's other lines."""
+    opening = F.transform("lines", lambda line: F.struct(F.xxhash64(F.slice(F.split(F.trim(line), r"\s+", OPENING + 1), 1, OPENING)).alias("sig"), F.least(F.length(F.trim(line)), F.lit(WEIGHT)).alias("size")))
+    known = lines.withColumn("opening", opening)
+
+    def lowest(i: int) -> Column:
+        # The smallest of exponential draws falls on a line in proportion to its length.
+        def draw(o: Column) -> Column:
+            return -F.log((F.pmod(F.xxhash64(o["sig"], F.lit(i)), F.lit(1 << 40)) + 1) / float(1 << 40)) / o["size"]
+
+        ranked = F.transform(F.filter("opening", lambda o: o["size"] > 0), lambda o: F.struct(draw(o).alias("draw"), o["sig"].alias("sig")))
+        return F.slice(F.array_sort(F.array_distinct(ranked)), 1, 2)["sig"]
+
+    known = known.select("_row", "_text", "lines", "opening", *[lowest(i).alias(f"_{i}") for i in range(HASHES)])
+    each = known.select("_row", "_text", *[f"_{i}" for i in range(HASHES)], F.posexplode(F.arrays_zip("lines", "opening")).alias("at", "found"))
+    other = [F.coalesce(F.when(F.get(f"_{i}", F.lit(0)) != F.col("found.opening.sig"), F.get(f"_{i}", F.lit(0))).otherwise(F.get(f"_{i}", F.lit(1))), F.lit(0)) for i in range(HASHES)]
+    return each.select("_row", "_text", "at", F.col("found.lines").alias("line"), F.array(*other).alias("families"))
+
+
+def unrelated(found: DataFrame, key: str) -> DataFrame:
+    """For each key how many unrelated documents have it: ``n`` by the min-hash that tells most of them apart, ``sure`` by that which tells fewest."""
+    each = found.select(key, F.posexplode("families").alias("i", "family")).distinct()
+    return each.groupBy(key, "i").count().groupBy(key).agg(F.max("count").alias("n"), F.min("count").alias("sure"))
+
+
+def drop_recurring_lines(spark: SparkSession, documents: DataFrame, *, min_documents: int = 20, min_fixed: float = 0.5, min_copied: int = 4, long_line: int = 10) -> DataFrame:
     """``documents`` with the lines of recurring templates taken out of ``text``.
 
     A template recurs if at least ``min_documents`` unrelated documents have it and at
-    least ``min_fixed`` of its tokens are fixed.  ``n_lines_dropped`` is added.  Every row is kept: null texts stay
+    least ``min_fixed`` of its tokens are fixed.  A line of at least ``long_line`` tokens also recurs if
+    ``min_copied`` unrelated documents have it word for word, unless most of the texts with it
+    seem to be edited copies, as they also do if they share other long passages.  ``n_lines_dropped`` is added.  Every row is kept: null texts stay
     null, and a text that loses all its lines becomes empty.  Rows may repeat, other columns pass through.
     """
-    lines = documents.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("_text"), F.split("text", "\n").alias("lines"))
-    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line).alias("length"), line.alias("line"))))["line"]
-    leaves = lines.withColumn("leaves", F.transform("lines", leaf)).withColumn("family", F.xxhash64(leading(longest)))
-    each = leaves.select("doc_id", "_text", "family", F.posexplode(F.arrays_zip("leaves", "lines")).alias("at", "found"))
-    each = each.select("doc_id", "_text", "family", "at", F.col("found.leaves").alias("leaf"), F.col("found.lines").alias("line"))
-    seen = leaves.select("family", F.explode(F.array_distinct("leaves")).alias("leaf")).where("leaf is not null").distinct()
-    shared = stored(spark, seen.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"), "leaves")
-    likely = stored(spark, each.join(shared, "leaf"), "lines")
-
-    distinct = likely.select("leaf", "family", tokens(F.col("line")).alias("tokens")).distinct()
-    common = distinct.select("leaf", "family", F.posexplode("tokens").alias("i", "token")).distinct().groupBy("leaf", "i", "token").count().where(F.col("count") >= min_documents)
-    spread = likely.select("leaf", tokens(F.col("line")).alias("tokens")).distinct().withColumn("key", F.xxhash64("leaf", "tokens"))
-    fixed = spread.select("leaf", "key", F.posexplode("tokens").alias("i", "token")).join(common.select("leaf", "i", "token"), ["leaf", "i", "token"])
-    parts = F.array_sort(F.collect_list(F.struct("i", "token")))
-    template = fixed.where(F.col("token") != FIELD).groupBy("leaf", "key").agg(parts.alias("parts")).select("key", F.size("parts").alias("n"), F.xxhash64("leaf", "parts").alias("template"))
-
-    keyed = likely.select("doc_id", "_text", "family", "at", F.size(tokens(F.col("line"))).alias("of"), F.xxhash64("leaf", tokens(F.col("line"))).alias("key"))
-    matched = stored(spark, keyed.join(template, "key").where(F.col("n") >= min_fixed * F.col("of")).select("doc_id", "_text", "family", "at", "template"), "templates")
-    families = matched.select("template", "family").distinct().groupBy("template").count()
+    texts = documents.where(F.col("text").isNotNull()).select(F.xxhash64("doc_id", "text").alias("_row"), F.xxhash64("text").alias("_text"), F.split("text", "\n").alias("lines"))
+    each = with_families(texts).withColumn("leaf", leaf(F.col("line"))).where("leaf is not null")
+    words = F.when(F.size(F.split(F.trim("line"), r"\s+")) >= long_line, F.xxhash64(F.trim("line")))
+    seen = stored(spark, each.select("_row", "_text", "at", "families", "leaf", words.alias("words")), "seen")
+
+    several = stored(spark, seen.where("words is not null").groupBy("words").count().where(F.col("count") >= min_copied).select("words"), "several")
+    copied = stored(spark, seen.join(several, "words").select("_row", "_text", "at", "families", "words"), "copied")
+    texts = copied.select("words", "_text").distinct().groupBy("words").agg(F.count("*").alias("texts"))
+    shared = unrelated(copied, "words").join(texts, "words").where((F.col("n") >= min_documents) | (F.col("sure") >= min_copied) & (2 * F.col("sure") >= F.col("texts")))
+    passages = copied.join(stored(spark, shared.select("words"), "passages"), "words").select("_row", "at")
+
+    leaves = seen.select("leaf", F.col("families")[0].alias("family")).distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
+    likely = stored(spark, each.join(stored(spark, leaves.select("leaf"), "leaves"), "leaf").select("_row", "at", "families", "leaf", tokens(F.col("line")).alias("tokens")), "lines")
+    distinct = likely.select("leaf", F.col("families")[0].alias("family"), "tokens").distinct()
+    common = distinct.select("leaf", "family", F.posexplode("tokens").alias("i", "token")).where(F.col("token") != FIELD).distinct()
+    common = common.groupBy("leaf", "i", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    spread = likely.select("leaf", "tokens").distinct().select("leaf", F.xxhash64("leaf", "tokens").alias("key"), F.size("tokens").alias("of"), F.posexplode("tokens").alias("i", "token"))
+    fixed = spread.join(common, ["leaf", "i", "token"]).groupBy("leaf", "key", "of").agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "i", "token"))).alias("parts"))
+    # A template ends where the next token is less common than its last.
+    ends = F.filter(F.sequence(F.lit(1), F.size("parts")), lambda k: (k >= min_fixed * F.col("of")) & ~F.get("parts", k)["n"].eqNullSafe(F.get("parts", k - 1)["n"]))
+    templates = fixed.select("key", F.transform(ends, lambda k: F.xxhash64("leaf", F.slice("parts", 1, k))).alias("templates")).where(F.size("templates") > 0)
+
+    keyed = likely.select("_row", "at", "families", F.xxhash64("leaf", "tokens").alias("key"))
+    matched = stored(spark, keyed.join(templates, "key").select("_row", "at", "families", F.explode("templates").alias("template")), "templates")
     # Stored, so that its known size spares the join a shuffle by template, where a common one would fill a task.
-    recurring = stored(spark, families.where(F.col("count") >= min_documents).select("template"), "recurring")
-    dropped = stored(spark, matched.join(recurring, "template").groupBy("doc_id", "_text").agg(F.collect_set("at").alias("_dropped")), "dropped")
+    recurring = stored(spark, unrelated(matched, "template").where(F.col("n") >= min_documents).select("template"), "recurring")
+    found = matched.join(recurring, "template").select("_row", "at")
+    dropped = stored(spark, found.union(passages).groupBy("_row").agg(F.collect_set("at").alias("_dropped")), "dropped")
 
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i))
-    joined = documents.withColumn("_text", F.xxhash64("text")).join(dropped.hint("merge"), ["doc_id", "_text"], "left")
+    joined = documents.withColumn("_row", F.xxhash64("doc_id", "text")).join(dropped.hint("merge"), "_row", "left")
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     others = [c for c in documents.columns if c != "n_lines_dropped"]
     return joined.withColumn("n_lines_dropped", F.coalesce(F.size("_dropped"), F.lit(0))).withColumn("text", text).select(*others, "n_lines_dropped")

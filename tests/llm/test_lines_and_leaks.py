@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from hearth.llm.decontamination import benchmark_matches
 from hearth.llm.line_templates import drop_recurring_lines
 
@@ -56,3 +58,37 @@ def test_leaks_with_every_sixth_word_changed(spark):
         docs = spark.createDataFrame(rows + more, "doc_id long, text string")
         got = {r["doc_id"]: round(r["similarity"], 3) for r in benchmark_matches(docs, bench).collect()}
         assert got == {1: 0.7, 2: 0.575} | {i: 1.0 for i, _ in more}
+
+
+def left(spark, rows: list[tuple[int, str]]) -> dict[int, str]:
+    return {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+
+def test_templates_with_common_field_values_go_at_every_size(spark):
+    rng = random.Random(6)
+    names, sections = words(rng, 20).split(), words(rng, 20).split()
+    for n in (200, 2000, 20000):
+        own = [f"{words(rng, 8)}\n{words(rng, 8)}" for _ in range(n)]
+        rows = [(i, f"{text}\nThis was posted by {rng.choice(names)} in {rng.choice(sections)}") for i, text in enumerate(own)]
+        assert left(spark, rows) == dict(enumerate(own))
+
+
+def with_passages(both: bool) -> tuple[list[tuple[int, str]], dict[int, str]]:
+    """Pages with a notice, eight with a rarer passage (and the notice, if ``both``), and copies; then what should be left."""
+    rng = random.Random(7)
+    notice, rare = words(rng, 200), words(rng, 30)
+    own = [f"2024-01-{i} 10:{i} {words(rng, 12)}\n{words(rng, 9)}" for i in range(60)]
+    rows = [(i, text + f"\n{notice}" * (both or i >= 8) + f"\n{rare}" * (i < 8)) for i, text in enumerate(own)]
+    copied = f"{words(rng, 40)}\n{words(rng, 15)}\n{words(rng, 20)}"
+    return rows + [(100 + i, copied) for i in range(30)], dict(enumerate(own)) | {100 + i: copied for i in range(30)}
+
+
+def test_shared_passages_go_even_as_the_longest_line(spark):
+    rows, wanted = with_passages(both=False)
+    assert left(spark, rows) == wanted
+
+
+@pytest.mark.xfail(strict=True, reason="pages that share a second passage still look like edited copies")
+def test_rare_passages_beside_a_common_one_go(spark):
+    rows, wanted = with_passages(both=True)
+    assert left(spark, rows) == wanted
