@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -20,13 +19,13 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import stored
+from hearth.llm.common import SLICE_CHARS, stored
 from hearth.session import work_dir
 from hearth.sources import read_table
 
 SPACE = r"[ \t\r\n]+"
 #: Words whose counts a task remembers, and the longest of them in characters.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 500_000, 64
 CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"
 
 
@@ -48,18 +47,28 @@ def counter(kind: str, data: bytes) -> Callable[[list[str]], list[int]]:
     return lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def count_by_words(texts: list[str], count: Callable[[list[str]], list[int]], known: dict[str, int]) -> list[int]:
-    """Token counts as sums over words, each counted once and kept in ``known``."""
-    words = [re.split(SPACE, text) for text in texts]
-    new = list({w for each in words for w in each if w not in known})
-    fresh = dict(zip(new, count(new), strict=True))
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-        new = list({w for each in words for w in each if w not in fresh})
-        fresh |= dict(zip(new, count(new), strict=True))
-    found = [sum(known[w] if w in known else fresh[w] for w in each) for each in words]
-    known.update((w, n) for w, n in fresh.items() if len(w) <= LONGEST)
-    return found
+def slices(text: str) -> Iterator[str]:
+    """The text in parts of about a million characters, which begin at spaces."""
+    start, end = 0, text.find(" ", SLICE_CHARS)
+    while end >= 0:
+        yield text[start:end]
+        start, end = end + 1, text.find(" ", end + SLICE_CHARS)
+    yield text[start:]
+
+
+def count_by_words(text: str, count: Callable[[list[str]], list[int]], known: dict[str, int]) -> int:
+    """The text's tokens as a sum over its words, each counted once and kept in ``known``."""
+    total = 0
+    for part in slices(text):
+        words = part.split(" ")
+        if new := list({w for w in words if w not in known}):
+            known.update(zip(new, count(new), strict=True))
+        total += sum(map(known.__getitem__, words))
+        for long in [w for w in new if len(w) > LONGEST]:
+            del known[long]
+        if len(known) > REMEMBERED:
+            known.clear()
+    return total
 
 
 def normalised(text: Column, drops_space: bool) -> Column:
@@ -87,10 +96,11 @@ def count_tokens(spark: SparkSession, documents: DataFrame, tokenizer: str, *, c
     def cached() -> DataFrame:
         return spark.read.schema(CACHE_SCHEMA).parquet(folder).where(F.col("tokenizer") == version).select("content", "n_tokens")
 
-    content = F.unhex(F.sha2(normalised(F.col("text"), drops_space), 256))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    texts = documents.select("doc_id", n_bytes.alias("n_bytes"), normalised(F.col("text"), drops_space).alias("text"))
+    texts = texts.withColumn("content", F.unhex(F.sha2("text", 256)))
     row = F.xxhash64("doc_id", "content")
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("content", content)
-    rows = stored(spark, texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content"), "contents")
+    rows = stored(spark, texts.select("doc_id", "n_bytes", "content"), "contents")
     # One row stands for each content, so that copies neither meet in a task nor are tokenized twice.
     misses = rows.groupBy("content").agg(F.min(row).alias("row")).join(cached(), "content", "left_anti")
     missing = texts.select(row.alias("row"), "content", "text").join(stored(spark, misses.select("row"), "misses"), "row", "left_semi")
@@ -98,8 +108,8 @@ def count_tokens(spark: SparkSession, documents: DataFrame, tokenizer: str, *, c
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, int] = {}
         for batch in batches:
-            each = batch["text"].tolist()
-            counts = count_by_words(each, counter(kind, data), known) if drops_space else counter(kind, data)(each)
+            tokens = counter(kind, data)
+            counts = [count_by_words(t, tokens, known) if drops_space else tokens([t])[0] for t in batch["text"]]
             yield pd.DataFrame({"content": batch["content"], "n_tokens": counts})
 
     fresh = missing.select("content", "text").mapInPandas(count, "content binary, n_tokens long")

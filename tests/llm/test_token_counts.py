@@ -62,8 +62,9 @@ def test_empty_table(spark):
     assert TC.count_tokens(spark, none, tokenizer_path("byte_bpe_50k.json")).collect() == []
 
 
-def test_forgotten_words_are_counted_again(monkeypatch):
+def test_forgotten_words_and_long_texts(monkeypatch):
     monkeypatch.setattr(TC, "REMEMBERED", 3)
+    monkeypatch.setattr(TC, "SLICE_CHARS", 5)
     known: dict[str, int] = {}
-    for texts in (["a bb", "bb ccc"], ["a dddd bb"], ["eeeee a"]):
-        assert TC.count_by_words(texts, lambda words: [len(w) for w in words], known) == [len(t.replace(" ", "")) for t in texts]
+    for text in ("a bb ccc", "a dddd bb ccc a", "", "e" * 100 + " a", "a b c d e f g h i j"):
+        assert TC.count_by_words(text, lambda words: [len(w) for w in words], known) == len(text.replace(" ", ""))
