@@ -54,7 +54,11 @@ def resolve_test_month(rows: DataFrame, test_month: dt.date | str | None = None)
 
 def split_rows(spark: SparkSession, tables_dir: str, test_month=None) -> tuple[DataFrame, dt.date]:
     """Month-file rows labelled 'train' (earlier months) or 'test' (the test month); later months dropped."""
-    rows = month_file_rows(spark, tables_dir)
+    return label_split(month_file_rows(spark, tables_dir), test_month)
+
+
+def label_split(rows: DataFrame, test_month=None) -> tuple[DataFrame, dt.date]:
+    """Rows with a ``file_month``, split as ``split_rows`` does."""
     chosen = resolve_test_month(rows, test_month)
     m = F.lit(chosen)
     labelled = rows.withColumn(

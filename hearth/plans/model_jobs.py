@@ -5,19 +5,22 @@ saved train state; the test month gets features from the same state.  The
 label is ln(price) for training and ln(1 + price) for scoring the test month,
 and dollar predictions are e^prediction − 1.
 
-The assembled training table is written once and cached, because every fit
-of a search reads it many times.
+The full search takes hours.  It records every finished fit in a folder, from which it can go on
+after a stop, and saves the best setting of each family there.  The other jobs take that folder and
+refit the saved settings; none of them searches.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import Model
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     GBTRegressionModel,
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 from hearth.operators import evaluate as EV
 from hearth.operators import features as FS
 from hearth.operators import models as M
+from hearth.operators.ledger import SearchLedger, rows_digest, saved_settings, setting_json
 from hearth.plans import feature_jobs as FJ
 from hearth.plans import listings as L
 from hearth.plans import preset as P
@@ -45,25 +49,31 @@ MODEL_CLASSES = {
     "boost_leaf": GBTRegressionModel,
 }
 
-# Search sizes.  FULL draws the complete spaces (10 forest and 30 booster settings
-# of up to 1,000 trees); COMPACT keeps the spaces, seed and folds but draws fewer
-# settings with fewer trees, so a whole tuning job runs in minutes on one machine.
-FULL_SEARCH = {
+SEARCHES = {
     "forest": M.SearchPlan(candidates=10),
     "boost_depth": M.SearchPlan(candidates=30),
     "boost_leaf": M.SearchPlan(candidates=30),
 }
-COMPACT_SEARCH = {
-    "forest": M.SearchPlan(candidates=3, trees=[40, 60], parallelism=8),
-    "boost_depth": M.SearchPlan(candidates=3, trees=[30, 50], parallelism=8),
-    "boost_leaf": M.SearchPlan(candidates=3, trees=[30, 50], parallelism=8),
-}
 SPACES = {"forest": M.FOREST_SPACE, "boost_depth": M.DEPTHWISE_SPACE, "boost_leaf": M.LEAF_BUDGET_SPACE}
 
 
+# Settings that serve until a search of the tables has saved better ones; all are points of the searched spaces.
+STARTING_SETTINGS = {
+    "forest": {"n_estimators": 100, "max_depth": 15, "min_samples_leaf": 2, "min_samples_split": 5, "max_features": 0.5, "bootstrap": True},
+    "boost_depth": {
+        "n_estimators": 100, "max_depth": 5, "learning_rate": 0.1, "subsample": 0.8, "colsample_bytree": 0.8,
+        "min_child_weight": 5, "gamma": 0, "reg_lambda": 1, "reg_alpha": 0,
+    },
+    "boost_leaf": {
+        "n_estimators": 100, "max_depth": None, "learning_rate": 0.1, "num_leaves": 31, "subsample": 1.0,
+        "colsample_bytree": 0.8, "min_child_samples": 10, "reg_lambda": 1, "reg_alpha": 0,
+    },
+}
+
+
 @dataclass
 class ModelData:
-    """Assembled train and test tables, the feature names and the fitted state."""
+    """Assembled train and test tables, the feature names, the fitted state and a digest of the cleaned training rows."""
 
     train: DataFrame
     test: DataFrame
@@ -71,12 +81,16 @@ class ModelData:
     train_rows: int
     test_path: str
     state: FS.FeatureState
+    digest: str
 
 
 def model_data(spark: SparkSession, tables_dir: str) -> ModelData:
+    """The tables models are trained and tested on, made from the stored sales."""
+    return assemble_tables(spark, L.cleaned_table(spark, tables_dir, "train"), L.cleaned_table(spark, tables_dir, "test"))
+
+
+def assemble_tables(spark: SparkSession, train_rows: DataFrame, test_rows: DataFrame) -> ModelData:
     """Cleaned train and test rows turned into feature vectors with the train state, with folds."""
-    train_rows = L.cleaned_table(spark, tables_dir, "train")
-    test_rows = L.cleaned_table(spark, tables_dir, "test")
     state = L.fitted_state(spark, train_rows)
     train, features = L.model_frame(train_rows, state)
     test, _ = L.model_frame(test_rows, state)
@@ -88,9 +102,7 @@ def model_data(spark: SparkSession, tables_dir: str) -> ModelData:
     train = L.write_table(train, work_dir(spark, "model_train"))
     test_path = work_dir(spark, "model_test")
     test = L.write_table(test, test_path)
-    # Every fit of a search passes over the table many times.
-    train = train.persist()
-    return ModelData(train, test.persist(), features, train.count(), test_path, state)
+    return ModelData(train, test, features, train.count(), test_path, state, rows_digest(train_rows))
 
 
 def _builder(family: str, data: ModelData):
@@ -103,34 +115,51 @@ def _builder(family: str, data: ModelData):
     raise ValueError(family)
 
 
-@dataclass
-class Tuned:
-    family: str
-    table: DataFrame
-    best_setting: dict
-    model: object
-    params_path: str
-    model_path: str
-
+def search(spark: SparkSession, data: ModelData, family: str, folder: str, plan: M.SearchPlan | None = None) -> M.SearchResult:
+    """Random search with cross-validation over the training folds, going on from the fits recorded in ``folder``.
 
-def tune(spark: SparkSession, data: ModelData, family: str, plan: M.SearchPlan) -> Tuned:
-    """Random search with cross-validation over the cleaned train folds; saves the best setting and model."""
+    The best setting is saved there too, and ``saved_settings`` finds it.
+    """
+    plan = plan or SEARCHES[family]
+    ledger = SearchLedger(spark, folder, data.digest)
     settings = M.draw_candidates(SPACES[family], plan.candidates, P.SEED, plan.trees)
+    train = data.train.persist()  # every fit passes over the rows many times
     result = M.random_search(
-        _builder(family, data), settings, data.train, P.LABEL_COL, "fold", plan.folds, plan.parallelism
+        _builder(family, data), settings, train, P.LABEL_COL, "fold", plan.folds, plan.parallelism,
+        ledger.finished(family), partial(ledger.record, family),
     )
-    test_r2 = M.r2(result.best_model.transform(data.test), TEST_LABEL)
-    out = work_dir(spark, f"tuned_{family}")
-    params_path = os.path.join(out, "best_params.json")
-    model_path = os.path.join(out, "model")
-    _save_json(spark, params_path, result.settings[result.best_index])
-    result.best_model.write().overwrite().save(model_path)
-    rows = [
-        (i + 1, M.setting_json(s), float(score), i == result.best_index, test_r2 if i == result.best_index else None)
-        for i, (s, score) in enumerate(zip(result.settings, result.scores))
-    ]
-    table = spark.createDataFrame(rows, "candidate int, params string, mean_cv_r2 double, best boolean, test_r2_log double")
-    return Tuned(family, table, result.settings[result.best_index], result.best_model, params_path, model_path)
+    train.unpersist()
+    ledger.save_best(family, result.best)
+    return result
+
+
+def tune(spark: SparkSession, tables_dir: str, family: str, search_folder: str | None = None) -> DataFrame:
+    """Search one family, refit its best setting on all training rows and save that model.
+
+    ``search_folder`` holds the finished fits between runs, so a stopped search goes on where it was.
+    """
+    data = model_data(spark, tables_dir)
+    result = search(spark, data, family, search_folder or work_dir(spark, "search"))
+    model = _builder(family, data)(result.best).fit(data.train)
+    model.write().save(work_dir(spark, f"tuned_{family}"))
+    best, test_r2 = result.best_index, M.r2(model.transform(data.test), TEST_LABEL)
+    rows = [(i + 1, setting_json(s), score, i == best, test_r2 if i == best else None) for i, (s, score) in enumerate(zip(result.settings, result.scores))]
+    return spark.createDataFrame(rows, "candidate int, params string, mean_cv_r2 double, best boolean, test_r2_log double")
+
+
+def search_ledger(spark: SparkSession, tables_dir: str, search_folder: str | None = None, plans: Mapping[str, M.SearchPlan] = SEARCHES) -> DataFrame:
+    """Search all tuned families and list every fit: family, candidate, fold, params, r2, and whether the candidate is its family's best.
+
+    This takes hours.  Stop it at any time and start it again with the same ``search_folder``: finished fits are not repeated.
+    Pass that folder to the other model jobs, which then refit the saved settings.
+    """
+    data, folder = model_data(spark, tables_dir), search_folder or work_dir(spark, "search")
+    rows = []
+    for family, plan in plans.items():
+        found = search(spark, data, family, folder, plan)
+        for i, (setting, scores) in enumerate(zip(found.settings, found.fold_scores)):
+            rows += [(family, i + 1, fold, setting_json(setting), r2, i == found.best_index) for fold, r2 in enumerate(scores)]
+    return spark.createDataFrame(rows, "family string, candidate int, fold int, params string, r2 double, best boolean")
 
 
 def _save_json(spark: SparkSession, path: str, obj) -> None:
@@ -144,26 +173,19 @@ def _load_json(spark: SparkSession, path: str):
     return json.loads(spark.read.text(path).collect()[0]["value"])
 
 
-def _search_plan(family: str, search: str) -> M.SearchPlan:
-    return (FULL_SEARCH if search == "full" else COMPACT_SEARCH)[family]
-
-
-def tune_random_forest(spark: SparkSession, tables_dir: str, search: str = "full") -> DataFrame:
+def tune_random_forest(spark: SparkSession, tables_dir: str, search_folder: str | None = None) -> DataFrame:
     """Random search over the forest space with five contiguous folds; refits and saves the best."""
-    data = model_data(spark, tables_dir)
-    return tune(spark, data, "forest", _search_plan("forest", search)).table
+    return tune(spark, tables_dir, "forest", search_folder)
 
 
-def tune_depthwise_booster(spark: SparkSession, tables_dir: str, search: str = "full") -> DataFrame:
+def tune_depthwise_booster(spark: SparkSession, tables_dir: str, search_folder: str | None = None) -> DataFrame:
     """Random search over the depth-limited booster space; refits and saves the best."""
-    data = model_data(spark, tables_dir)
-    return tune(spark, data, "boost_depth", _search_plan("boost_depth", search)).table
+    return tune(spark, tables_dir, "boost_depth", search_folder)
 
 
-def tune_leaf_budget_booster(spark: SparkSession, tables_dir: str, search: str = "full") -> DataFrame:
+def tune_leaf_budget_booster(spark: SparkSession, tables_dir: str, search_folder: str | None = None) -> DataFrame:
     """Random search over the leaf-budget booster space; its refitted best is the serving model."""
-    data = model_data(spark, tables_dir)
-    return tune(spark, data, "boost_leaf", _search_plan("boost_leaf", search)).table
+    return tune(spark, tables_dir, "boost_leaf", search_folder)
 
 
 def fit_ols_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,35 +218,40 @@ def fit_regression_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass
 class Refit:
     data: ModelData
+    settings: dict[str, dict]
     models: dict
     predictions: DataFrame
-    tuned: dict
 
 
-def refit_all(spark: SparkSession, tables_dir: str, search: str = "compact", wanted: Sequence[str] = ("ols", "tree", *FAMILIES)) -> Refit:
-    """Train the wanted models.  The search has refitted each tuned family's best setting on all training rows."""
-    data = model_data(spark, tables_dir)
-    plain = {"ols": lambda: M.ols_estimator(P.LABEL_COL), "tree": lambda: M.tree_estimator(P.LABEL_COL, P.SEED)}
-    models = {name: make().fit(data.train) for name, make in plain.items() if name in wanted}
-    families = [family for family in FAMILIES if family in wanted]
+def model_settings(spark: SparkSession, search_folder: str | None) -> dict[str, dict]:
+    """Each tuned family's saved best setting, or its starting setting where no search has saved one."""
+    return STARTING_SETTINGS | (saved_settings(spark, search_folder) if search_folder else {})
 
-    def search_family(family: str) -> Tuned:
-        return tune(spark, data, family, _search_plan(family, search))
 
-    with ThreadPool(max(1, len(families))) as pool:
-        tuned = dict(zip(families, pool.map(inheritable_thread_target(spark)(search_family), families, chunksize=1)))
-    models |= {family: found.model for family, found in tuned.items()}
-    preds = None
-    for name, model in models.items():
-        p = _predictions(model, data.test, name)
-        preds = p if preds is None else preds.unionByName(p)
-    return Refit(data, models, preds, tuned)
+def refit(data: ModelData, settings: Mapping[str, Mapping], wanted: Sequence[str] = ("ols", "tree", *FAMILIES)) -> Refit:
+    """Train the wanted models on all training rows, side by side, and predict the test month.  Nothing is searched."""
+    plain = {"ols": M.ols_estimator(P.LABEL_COL), "tree": M.tree_estimator(P.LABEL_COL, P.SEED)}
+    train = data.train.persist()  # boosting passes over the rows many times
 
+    def fit(name: str) -> Model:
+        estimator = plain[name] if name in plain else _builder(name, data)(settings[name])
+        return estimator.fit(train)
 
-def refit_and_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    with ThreadPool(len(wanted)) as pool:
+        models = dict(zip(wanted, pool.map(inheritable_thread_target(train.sparkSession)(fit), wanted, chunksize=1)))
+    train.unpersist()
+    predictions = reduce(DataFrame.unionByName, [_predictions(model, data.test, name) for name, model in models.items()])
+    return Refit(data, {f: dict(settings[f]) for f in FAMILIES if f in wanted}, models, predictions)
+
+
+def refit_tables(spark: SparkSession, tables_dir: str, search_folder: str | None = None, wanted: Sequence[str] = ("ols", "tree", *FAMILIES)) -> Refit:
+    return refit(model_data(spark, tables_dir), model_settings(spark, search_folder), wanted)
+
+
+def refit_and_predict(spark: SparkSession, tables_dir: str, search_folder: str | None = None) -> DataFrame:
     """Every model's test-month predictions in log space and dollars, tuned families refitted
-    from their saved best settings."""
-    return refit_all(spark, tables_dir).predictions
+    from the best settings that ``search_ledger`` saved in ``search_folder``."""
+    return refit_tables(spark, tables_dir, search_folder).predictions
 
 
 def _blend(preds: DataFrame) -> DataFrame:
@@ -242,12 +269,13 @@ def _blend(preds: DataFrame) -> DataFrame:
     )
 
 
-def blend_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def blend_model_predictions(spark: SparkSession, tables_dir: str, search_folder: str | None = None) -> DataFrame:
     """Equal and 0.8/0.1/0.1 blends of the refitted forest and boosted models' test predictions."""
-    return _blend(refit_all(spark, tables_dir, wanted=P.BLEND_MODELS).predictions)
+    return _blend(refit_tables(spark, tables_dir, search_folder, P.BLEND_MODELS).predictions)
 
 
-def _leaderboard(refit: Refit) -> DataFrame:
+def leaderboard(refit: Refit) -> DataFrame:
+    """Accuracy on the test month of every refitted model and both blends."""
     actual = refit.data.test.select(*P.ROW_KEY, F.col("ClosePrice").alias("a"), F.col(TEST_LABEL).alias("a_log"))
     preds = refit.predictions.select("model", *P.ROW_KEY, "predicted_log", F.col("predicted").alias("d"))
     blends = _blend(refit.predictions)
@@ -260,58 +288,50 @@ def _leaderboard(refit: Refit) -> DataFrame:
     return acc.select("model", "n", F.col("r2").alias("r2_dollars"), "r2_log", "mape", "mdape")
 
 
-def holdout_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdout_leaderboard(spark: SparkSession, tables_dir: str, search_folder: str | None = None) -> DataFrame:
     """R² in dollars and log space, MAPE and MdAPE of the five models and two blends on the test
     month; the leaderboard is saved."""
-    board = _leaderboard(refit_all(spark, tables_dir))
+    board = leaderboard(refit_tables(spark, tables_dir, search_folder))
     return L.write_table(board, work_dir(spark, "leaderboard"))
 
 
-def holdout_band_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdout_band_metrics(spark: SparkSession, tables_dir: str, search_folder: str | None = None) -> DataFrame:
     """The serving model's accuracy per band of actual price on the test month."""
-    refit = refit_all(spark, tables_dir, wanted=[P.SERVING_MODEL])
-    actual = refit.data.test.select(*P.ROW_KEY, F.col("ClosePrice").alias("a"))
-    preds = refit.predictions.where(F.col("model") == P.SERVING_MODEL).select(*P.ROW_KEY, F.col("predicted").alias("d"))
+    found = refit_tables(spark, tables_dir, search_folder, [P.SERVING_MODEL])
+    actual = found.data.test.select(*P.ROW_KEY, F.col("ClosePrice").alias("a"))
+    preds = found.predictions.where(F.col("model") == P.SERVING_MODEL).select(*P.ROW_KEY, F.col("predicted").alias("d"))
     return EV.band_metrics(preds.join(actual, P.ROW_KEY), "a", "d", P.BAND_EDGES, P.BAND_LABELS)
 
 
-def feature_importance(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+def feature_importance(spark: SparkSession, tables_dir: str, search_folder: str | None = None, k: int = 15) -> DataFrame:
     """The serving model's top features by total split gain (normalised to sum to 1)."""
-    data = model_data(spark, tables_dir)
-    tuned = tune(spark, data, P.SERVING_MODEL, _search_plan(P.SERVING_MODEL, "compact"))
-    imp = tuned.model.featureImportances.toArray()
-    ranked = sorted(zip(data.features, imp), key=lambda x: (-x[1], x[0].encode("utf-8")))[:k]
+    found = refit_tables(spark, tables_dir, search_folder, [P.SERVING_MODEL])
+    gains = found.models[P.SERVING_MODEL].featureImportances.toArray()
+    ranked = sorted(zip(found.data.features, gains), key=lambda x: (-x[1], x[0].encode("utf-8")))[:k]
     rows = [(i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
-def save_reload_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _parameters(model: Model) -> dict[str, str]:
+    return {p.name: repr(v) for p, v in model.extractParamMap().items()}
+
+
+def save_reload_models(spark: SparkSession, tables_dir: str, search_folder: str | None = None) -> DataFrame:
     """Save every refitted model with its settings and features, load each in a fresh session
-    and compare its test predictions with the original's."""
-    refit = refit_all(spark, tables_dir)
-    fresh = spark.newSession()
-    out = None
-    for name, model in refit.models.items():
+    and compare its parameters and test predictions with the original's."""
+    found = refit_tables(spark, tables_dir, search_folder)
+    fresh, compared = spark.newSession(), []
+    for name, model in found.models.items():
         path = work_dir(spark, "saved_models", name)
-        model.write().overwrite().save(os.path.join(path, "model"))
-        _save_json(spark, os.path.join(path, "meta"), {"features": refit.data.features, "params": {p.name: _plain(v) for p, v in model.extractParamMap().items()}})
-        loaded = MODEL_CLASSES[name].load(os.path.join(path, "model"))
-        meta = _load_json(fresh, os.path.join(path, "meta"))
-        if meta["features"] != refit.data.features:
-            raise RuntimeError(f"feature list of {name} changed on reload")
+        model.write().save(os.path.join(path, "model"))
+        _save_json(spark, os.path.join(path, "meta"), {"features": found.data.features, "setting": found.settings.get(name), "parameters": _parameters(model)})
+        loaded = MODEL_CLASSES[name].read().session(fresh).load(os.path.join(path, "model"))
+        if _load_json(fresh, os.path.join(path, "meta")) != {"features": found.data.features, "setting": found.settings.get(name), "parameters": _parameters(loaded)}:
+            raise RuntimeError(f"features or parameters of {name} changed on reload")
         # The reloaded model scores the test table in the fresh session; its output is
         # written and read back here so the two sides can be compared row by row.
-        test = fresh.read.parquet(refit.data.test_path)
-        back_path = os.path.join(path, "reloaded_predictions")
-        loaded.transform(test).select(*P.ROW_KEY, F.col("prediction").alias("predicted_loaded")).write.parquet(back_path)
-        back = spark.read.parquet(back_path)
-        saved = model.transform(refit.data.test).select(*P.ROW_KEY, F.col("prediction").alias("predicted_saved"))
-        both = saved.join(back, P.ROW_KEY).select(F.lit(name).alias("model"), *P.ROW_KEY, "predicted_saved", "predicted_loaded")
-        out = both if out is None else out.unionByName(both)
-    return out
-
-
-def _plain(v):
-    if isinstance(v, (int, float, str, bool)) or v is None:
-        return v
-    return str(v)
+        back = os.path.join(path, "reloaded_predictions")
+        loaded.transform(fresh.read.parquet(found.data.test_path)).select(*P.ROW_KEY, F.col("prediction").alias("predicted_loaded")).write.parquet(back)
+        saved = model.transform(found.data.test).select(*P.ROW_KEY, F.col("prediction").alias("predicted_saved"))
+        compared.append(saved.join(spark.read.parquet(back), P.ROW_KEY).select(F.lit(name).alias("model"), *P.ROW_KEY, "predicted_saved", "predicted_loaded"))
+    return reduce(DataFrame.unionByName, compared)

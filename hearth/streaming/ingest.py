@@ -1,6 +1,6 @@
 """Month ingest as a restartable stream over arriving landing-catalog entries.
 
-Each micro-batch reads the held month from the target table itself, so the
+Each micro-batch reads the held month from the target table's log, so the
 held month advances only after a batch's rows are committed, a replayed batch
 finds nothing newer, and the result does not depend on how arrivals are
 grouped into batches: a file loads exactly when its month is newer than

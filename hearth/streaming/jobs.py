@@ -10,9 +10,11 @@ from hearth.plans import preset as P
 from hearth.plans import scoring_jobs as SJ
 from hearth.session import work_dir
 from hearth.sources import read_table
+from hearth.sources.monthly_files import read_months
 from hearth.streaming.ingest import start_month_stream
 from hearth.streaming.scoring import start_scoring_stream
 
+
 def stream_source(tables_dir: str, name: str) -> str:
     """A file-source path for one stored table: a glob that matches the table's file or folder,
     so the stream source sees the table's folder as its base and picks up files landing there."""
@@ -24,10 +26,11 @@ INGEST_COLUMNS = ["source_file", "file_row", "ListingId", "ClosePrice", "CloseDa
 
 def run_month_stream(spark: SparkSession, tables_dir: str, landing_source: str, out: str) -> DataFrame:
     """Drain the landing stream into ``out``/table (restartable from ``out``/checkpoint)."""
+    rows = read_table(spark, tables_dir, "closed_listings")
     query = start_month_stream(
         spark,
         landing_source,
-        read_table(spark, tables_dir, "closed_listings"),
+        rows,
         os.path.join(out, "table"),
         os.path.join(out, "skipped"),
         os.path.join(out, "checkpoint"),
@@ -36,7 +39,7 @@ def run_month_stream(spark: SparkSession, tables_dir: str, landing_source: str,
         P.DEFAULT_HELD_MONTH,
     )
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(out, "table")).select(*INGEST_COLUMNS)
+    return read_months(spark, os.path.join(out, "table"), rows.schema).select(*INGEST_COLUMNS)
 
 
 def stream_new_months(spark: SparkSession, tables_dir: str) -> DataFrame:

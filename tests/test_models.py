@@ -8,6 +8,7 @@ import pytest
 
 from hearth.operators import evaluate as EV
 from hearth.operators import models as M
+from hearth.operators.ledger import SearchLedger, rows_digest, saved_settings, setting_json
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_candidates_are_distinct_seeded_and_in_space():
     first = M.draw_candidates(M.DEPTHWISE_SPACE, 6, seed=42, trees=[30, 50])
     again = M.draw_candidates(M.DEPTHWISE_SPACE, 6, seed=42, trees=[30, 50])
     assert first == again and len(first) == 6
-    assert len({M.setting_json(c) for c in first}) == 6
+    assert len({setting_json(c) for c in first}) == 6
     for c in first:
         assert c["n_estimators"] in (30, 50)
         assert all(c[k] in v for k, v in M.DEPTHWISE_SPACE.items() if k != "n_estimators")
@@ -70,7 +71,6 @@ def test_search_scores_every_setting_and_keeps_the_best(linear):
     assert len(result.scores) == 2
     assert result.best_index == int(np.argmax(result.scores))
     assert result.scores[1] > result.scores[0]
-    assert result.best_model.depth <= 4
 
 
 def test_accuracy_by_group_matches_pandas(spark):
