@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -101,3 +103,37 @@ def test_band_metrics_are_right_closed(spark):
     got = EV.band_metrics(df, "actual", "pred", edges, labels).toPandas().set_index("price_band")
     assert got.loc["<=100", "n"] == 1 and got.loc["100-200", "n"] == 1 and got.loc[">200", "n"] == 1
     assert abs(got["share"].sum() - 1.0) < 1e-12
+
+
+def test_stopped_search_goes_on_without_repeating_a_fit(spark, linear, tmp_path):
+    _, df = linear
+    data = M.assemble(df, ["a", "b"])
+    ledger = SearchLedger(spark, str(tmp_path), rows_digest(df))
+    settings = [{"max_depth": 1}, {"max_depth": 3}]
+    fits = []
+
+    def build(setting):
+        fits.append(setting)
+        if len(fits) == 3:
+            raise RuntimeError("stopped")
+        return M.tree_estimator("y", seed=3, max_depth=setting["max_depth"], min_leaf=5)
+
+    def search():
+        return M.random_search(build, settings, data, "y", "fold", 2, 1, ledger.finished("tree"), partial(ledger.record, "tree"))
+
+    with pytest.raises(RuntimeError):
+        search()
+    result = search()
+    assert len(fits) == 3 + 2 and search() == result and len(fits) == 5
+    assert result == M.random_search(build, settings, data, "y", "fold", 2, 1)
+    assert SearchLedger(spark, str(tmp_path), "other rows").finished("tree") == {}
+    assert saved_settings(spark, str(tmp_path)) == {}
+    ledger.save_best("tree", settings[0])
+    ledger.save_best("tree", result.best)
+    assert saved_settings(spark, str(tmp_path)) == {"tree": {"max_depth": 3}}
+
+
+def test_rows_digest_ignores_order_only(spark):
+    rows = [(1, "a"), (2, None), (2, None)]
+    one, other = (rows_digest(spark.createDataFrame(r, "a int, b string")) for r in (rows, rows[::-1]))
+    assert one == other != rows_digest(spark.createDataFrame(rows[:2], "a int, b string"))

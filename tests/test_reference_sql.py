@@ -11,6 +11,7 @@ from tests.reference import duck, same_rows
 
 MODULES = [
     "hearth.plans.cleaning_jobs",
+    "hearth.plans.comparable_jobs",
     "hearth.plans.feature_jobs",
     "hearth.plans.holdout_jobs",
     "hearth.plans.ingest_jobs",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hearth.plans import ingest_jobs
 from hearth.sources import monthly_files as MF
+from hearth.sources import read_table
 from hearth.streaming import jobs as SJ
 
 SCHEMA = "ListingId string, ClosePrice double, CloseDate date, City string"
@@ -44,14 +45,37 @@ def test_scan_aligns_columns_by_name(spark):
 
 def test_ingest_rerun_adds_nothing(spark, sf_tiny):
     target = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "sales")
+    schema = read_table(spark, sf_tiny, "closed_listings").schema
     first, _ = ingest_jobs.ingest_into(spark, sf_tiny, target)
-    rows = spark.read.parquet(target).count()
+    rows = MF.read_months(spark, target, schema).count()
     second, skipped = ingest_jobs.ingest_into(spark, sf_tiny, target)
-    assert first >= 1 and second == 0
-    assert spark.read.parquet(target).count() == rows
+    assert first >= 1 and second == 0 and rows > 0
+    assert MF.read_months(spark, target, schema).count() == rows
     assert skipped.where(F.col("reason") == "not newer").count() >= first
 
 
+def test_only_logged_loads_count_and_empty_files_advance_the_month(spark, tmp_path):
+    # Made-up sales of one file; the catalog also names a later file that has no rows.
+    target, rows = str(tmp_path / "sales"), spark.createDataFrame([("a.csv", 1), ("a.csv", 1)], "source_file string, file_row int")
+    months = spark.createDataFrame([("a.csv", dt.date(2025, 1, 1)), ("b.csv", dt.date(2025, 2, 1))], "file_name string, file_month date")
+    before = dt.date(2024, 1, 1)
+    empty = MF.read_months(spark, target, rows.schema)
+    assert dict(empty.dtypes)["file_month"] == "date" and empty.count() == 0 and MF.ingest_floor(spark, target, before) == before
+    assert MF.append_month_rows(rows, months.where("file_name = 'b.csv'"), target) == 1
+    assert MF.ingest_floor(spark, target, before) == dt.date(2025, 2, 1) and MF.read_months(spark, target, rows.schema).count() == 0
+    assert MF.append_month_rows(rows, months, target) == 2 and MF.append_month_rows(rows, months.limit(0), target) == 0
+    # Rows of a load that was cut off before it was logged.
+    rows.withColumns({"load": F.lit("cut"), "file_month": F.lit(before)}).write.mode("append").partitionBy("load", "file_month").parquet(f"{target}/rows")
+    got = MF.read_months(spark, target, rows.schema).collect()
+    assert [tuple(r) for r in got] == [("a.csv", 1, dt.date(2025, 1, 1))] * 2
+
+
+def test_month_stream_without_newer_files(spark, sf_tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(SJ.P, "DEFAULT_HELD_MONTH", dt.date(2030, 1, 1))
+    got = SJ.run_month_stream(spark, sf_tiny, SJ.stream_source(sf_tiny, "landing_files"), str(tmp_path))
+    assert got.count() == 0 and dict(got.dtypes)["file_month"] == "date"
+
+
 def test_month_stream_matches_batch_ingest(spark, sf_tiny):
     batch = ingest_jobs.ingest_new_months(spark, sf_tiny)
     stream = SJ.stream_new_months(spark, sf_tiny)
