@@ -99,7 +99,8 @@ def assemble_tables(spark: SparkSession, train_rows: DataFrame, test_rows: DataF
     keep = [*P.ROW_KEY, "ClosePrice"]
     train = M.assemble(train, features).select(*keep, P.LABEL_COL, "fold", M.FEATURES_COL)
     test = M.assemble(test, features).select(*keep, F.log1p("ClosePrice").alias(TEST_LABEL), M.FEATURES_COL)
-    train = L.write_table(train, work_dir(spark, "model_train"))
+    # As few files as their size allows: boosting runs thousands of jobs, each with a task for every part.
+    train = L.write_table(train.hint("rebalance"), work_dir(spark, "model_train"))
     test_path = work_dir(spark, "model_test")
     test = L.write_table(test, test_path)
     return ModelData(train, test, features, train.count(), test_path, state, rows_digest(train_rows))
