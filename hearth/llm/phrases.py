@@ -46,7 +46,8 @@ def next_level(names: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndar
     first = np.r_[True, text[1:] != text[:-1]]
     labels = _toss(_toss(_toss(names, first), first), first)
     begins = first.copy()
-    begins[1:-1] |= (labels[1:-1] < labels[:-2]) & (labels[1:-1] < labels[2:])
+    # A text's last symbol begins no phrase of its own, as what follows it belongs to another text.
+    begins[1:-1] |= (labels[1:-1] < labels[:-2]) & (labels[1:-1] < labels[2:]) & ~first[2:]
     begin = np.flatnonzero(begins)
     place = np.arange(len(names)) - begin[np.cumsum(begins) - 1]
     return _mix(np.add.reduceat(_mix(names) * POWERS[place & 255], begin)), text[begin]

@@ -31,3 +31,10 @@ def test_likeness(spark):
     got = [r[0] for r in df.select(likeness(phrase_fingerprint(F.col("a")), phrase_fingerprint(F.col("b")))).collect()]
     assert [got[0], *got[3:]] == [1, 1, 0, 1] and 0.2 < got[1] < 0.5 and got[2] < 0.1
     assert np.array_equal(sketches([one, two, ""])[1], sketches([two])[0])
+
+
+def test_a_text_has_one_fingerprint_beside_any_others():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=rng.randint(0, 300))) for _ in range(300)]
+    together = sketches(texts)
+    assert all(np.array_equal(sketches([t])[0], row) for t, row in zip(texts, together, strict=True))
