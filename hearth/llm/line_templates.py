@@ -28,40 +28,43 @@ OPENING, HASHES = 4, 3
 WEIGHT = 80
 
 
-def tokens(line: Column) -> Column:
-    """The line's tokens, those with a digit as a field."""
-    return F.transform(F.split(F.trim(line), r"\s+"), lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
+def generalised(tokens: Column) -> Column:
+    """The tokens, those with a digit as a field."""
+    return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
 
 
-def leading(line: Column) -> Column:
-    """The line's leading tokens, those with a digit as a field."""
-    start = F.slice(F.split(F.trim(line), r"\s+", LEADING + 1), 1, LEADING)
-    return F.transform(start, lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
+def parsed(line: Column, tokens: Column, long_line: int) -> Column:
+    """What is known of a line without its text.
 
-
-def leaf(line: Column) -> Column:
-    """Number of the tree's leaf: token count and leading tokens.  Null for lines too short for a template."""
-    n = F.size(F.split(F.trim(line), r"\s+"))
-    return F.when(n >= SHORTEST, F.xxhash64(n, leading(line)))
+    ``sig`` and ``size`` recognise it in copies of a document.  ``leaf`` is the number of the tree's leaf, from token count and
+    leading tokens, null for lines too short for a template.  ``words`` stands for the wording of long lines.
+    """
+    n, trimmed = F.size(tokens), F.trim(line)
+    return F.struct(
+        F.xxhash64(F.slice(tokens, 1, OPENING)).alias("sig"),
+        F.least(F.length(trimmed), F.lit(WEIGHT)).alias("size"),
+        F.when(n >= SHORTEST, F.xxhash64(n, generalised(F.slice(tokens, 1, LEADING)))).alias("leaf"),
+        F.when(n >= long_line, F.xxhash64(trimmed)).alias("words"),
+    )
 
 
-def with_families(lines: DataFrame) -> DataFrame:
-    """One row for each of ``lines``: _row, _text, at, line, and ``families``, min-hashes of the document's other lines."""
-    opening = F.transform("lines", lambda line: F.struct(F.xxhash64(F.slice(F.split(F.trim(line), r"\s+", OPENING + 1), 1, OPENING)).alias("sig"), F.least(F.length(F.trim(line)), F.lit(WEIGHT)).alias("size")))
-    known = lines.withColumn("opening", opening)
+def with_families(texts: DataFrame, long_line: int) -> DataFrame:
+    """One row for each line of ``texts``: _row, _text, at, tokens, leaf, words, and ``families``, min-hashes of the document's other lines."""
+    split = texts.withColumn("tokens", F.transform("lines", lambda line: F.split(F.trim(line), r"\s+")))
+    known = split.withColumn("parsed", F.zip_with("lines", "tokens", lambda line, t: parsed(line, t, long_line)))
 
     def lowest(i: int) -> Column:
         # The smallest of exponential draws falls on a line in proportion to its length.
         def draw(o: Column) -> Column:
             return -F.log((F.pmod(F.xxhash64(o["sig"], F.lit(i)), F.lit(1 << 40)) + 1) / float(1 << 40)) / o["size"]
 
-        ranked = F.transform(F.filter("opening", lambda o: o["size"] > 0), lambda o: F.struct(draw(o).alias("draw"), o["sig"].alias("sig")))
+        ranked = F.transform(F.filter("parsed", lambda o: o["size"] > 0), lambda o: F.struct(draw(o).alias("draw"), o["sig"].alias("sig")))
         return F.slice(F.array_sort(F.array_distinct(ranked)), 1, 2)["sig"]
 
-    known = known.select("_row", "_text", "lines", "opening", *[lowest(i).alias(f"_{i}") for i in range(HASHES)])
-    each = known.select("_row", "_text", *[f"_{i}" for i in range(HASHES)], F.posexplode(F.arrays_zip("lines", "opening")).alias("at", "found"))
-    other = [F.coalesce(F.when(F.get(f"_{i}", F.lit(0)) != F.col("found.opening.sig"), F.get(f"_{i}", F.lit(0))).otherwise(F.get(f"_{i}", F.lit(1))), F.lit(0)) for i in range(HASHES)]
-    return each.select("_row", "_text", "at", F.col("found.lines").alias("line"), F.array(*other).alias("families"))
+    known = known.select("_row", "_text", "tokens", "parsed", *[lowest(i).alias(f"_{i}") for i in range(HASHES)])
+    each = known.select("_row", "_text", *[f"_{i}" for i in range(HASHES)], F.posexplode(F.arrays_zip("tokens", "parsed")).alias("at", "found"))
+    other = [F.coalesce(F.when(F.get(f"_{i}", F.lit(0)) != F.col("found.parsed.sig"), F.get(f"_{i}", F.lit(0))).otherwise(F.get(f"_{i}", F.lit(1))), F.lit(0)) for i in range(HASHES)]
+    return each.select("_row", "_text", "at", "found.tokens", "found.parsed.leaf", "found.parsed.words", F.array(*other).alias("families"))
 
 
 def unrelated(found: DataFrame, key: str) -> DataFrame:
@@ -80,9 +83,8 @@ def drop_recurring_lines(spark: SparkSession, documents: DataFrame, *, min_docum
     null, and a text that loses all its lines becomes empty.  Rows may repeat, other columns pass through.
     """
     texts = documents.where(F.col("text").isNotNull()).select(F.xxhash64("doc_id", "text").alias("_row"), F.xxhash64("text").alias("_text"), F.split("text", "\n").alias("lines"))
-    each = with_families(texts).withColumn("leaf", leaf(F.col("line"))).where("leaf is not null")
-    words = F.when(F.size(F.split(F.trim("line"), r"\s+")) >= long_line, F.xxhash64(F.trim("line")))
-    seen = stored(spark, each.select("_row", "_text", "at", "families", "leaf", words.alias("words")), "seen")
+    each = with_families(texts, long_line).where("leaf is not null")
+    seen = stored(spark, each.select("_row", "_text", "at", "families", "leaf", "words"), "seen")
 
     several = stored(spark, seen.where("words is not null").groupBy("words").count().where(F.col("count") >= min_copied).select("words"), "several")
     copied = stored(spark, seen.join(several, "words").select("_row", "_text", "at", "families", "words"), "copied")
@@ -91,7 +93,7 @@ def drop_recurring_lines(spark: SparkSession, documents: DataFrame, *, min_docum
     passages = copied.join(stored(spark, shared.select("words"), "passages"), "words").select("_row", "at")
 
     leaves = seen.select("leaf", F.col("families")[0].alias("family")).distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
-    likely = stored(spark, each.join(stored(spark, leaves.select("leaf"), "leaves"), "leaf").select("_row", "at", "families", "leaf", tokens(F.col("line")).alias("tokens")), "lines")
+    likely = stored(spark, each.join(stored(spark, leaves.select("leaf"), "leaves"), "leaf").select("_row", "at", "families", "leaf", generalised(F.col("tokens")).alias("tokens")), "lines")
     distinct = likely.select("leaf", F.col("families")[0].alias("family"), "tokens").distinct()
     common = distinct.select("leaf", "family", F.posexplode("tokens").alias("i", "token")).where(F.col("token") != FIELD).distinct()
     common = common.groupBy("leaf", "i", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
