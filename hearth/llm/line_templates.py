@@ -20,7 +20,7 @@ from hearth.llm.common import stored
 from hearth.sources import read_table
 
 LEADING = 2
-SHORTEST = 3
+SHORTEST = 2
 FIELD = "<*>"
 #: Tokens by which a line is recognised in copies of a document, and min-hashes a document has.
 OPENING, HASHES = 4, 3
@@ -79,7 +79,7 @@ def drop_recurring_lines(spark: SparkSession, documents: DataFrame, *, min_docum
     A template recurs if at least ``min_documents`` unrelated documents have it and at
     least ``min_fixed`` of its tokens are fixed.  A line of at least ``long_line`` tokens also recurs if
     ``min_copied`` unrelated documents have it word for word, unless most of the texts with it
-    seem to be edited copies, as they also do if they share other long passages.  ``n_lines_dropped`` is added.  Every row is kept: null texts stay
+    seem to be edited copies, as they also do if they share other long passages.  Lines of a single token always stay.  ``n_lines_dropped`` is added.  Every row is kept: null texts stay
     null, and a text that loses all its lines becomes empty.  Rows may repeat, other columns pass through.
     """
     texts = documents.where(F.col("text").isNotNull()).select(F.xxhash64("doc_id", "text").alias("_row"), F.xxhash64("text").alias("_text"), F.split("text", "\n").alias("lines"))

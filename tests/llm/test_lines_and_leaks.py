@@ -28,6 +28,13 @@ def test_templates_go_and_copies_stay(spark):
     assert drop_recurring_lines(spark, df.where("false")).count() == 0
 
 
+def test_short_lines(spark):
+    rng = random.Random(9)
+    rows = [(i, f"{words(rng, 12)}\n  Read more\n}}\n\n{words(rng, 1)} {words(rng, 1)}\n{words(rng, 9)}") for i in range(30)]
+    got = dict(drop_recurring_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
+    assert got == {i: text.replace("  Read more\n", "") for i, text in rows}
+
+
 def test_exact_and_edited_leaks(spark):
     rng = random.Random(4)
     items = [(i, words(rng, 30)) for i in range(5)] + [(8, None), (9, "two words")]
