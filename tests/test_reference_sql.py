@@ -16,6 +16,7 @@ MODULES = [
     "hearth.plans.holdout_jobs",
     "hearth.plans.ingest_jobs",
     "hearth.plans.profiling_jobs",
+    "hearth.plans.report_jobs",
     "hearth.plans.scoring_jobs",
     "hearth.plans.model_jobs",
     "hearth.streaming.jobs",
