@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -43,6 +45,28 @@ def test_scan_aligns_columns_by_name(spark):
     assert got["City"][3] is None and got["City"][4] is None
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_are_read_in_splits(spark, tmp_path, line_end):
+    # Made-up sales whose quoted city names hold line breaks, commas and quotes; one is longer than several splits.
+    rng = random.Random(5)
+    cities = ["Napa", "", "a\nb", '"', '""\n', "x,\n\n,y", 'say "hi"\n"', " pad ", "\n" * 9000, "é\n,"]
+    rows = [(f"L{i}", str(i), "2025-01-03", rng.choice(cities) if i % 700 else cities[8]) for i in range(3000)]
+    for name, part in (("a.csv", rows[:2500]), ("b.csv", rows[2500:]), ("c.csv", [])):
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("ListingId", "ClosePrice", "CloseDate", "City"), *part])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        paths = MF.list_files(spark, str(tmp_path))
+        assert spark.read.text(paths).rdd.getNumPartitions() > 10
+        got = MF.scan_monthly_csv(spark, paths, spark.createDataFrame([], SCHEMA).schema).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = {r["ListingId"]: (r["source_file"], r["ClosePrice"], r["CloseDate"], r["City"]) for r in got}
+    assert len(got) == len(rows)
+    assert found == {k: ("a.csv" if i < 2500 else "b.csv", float(price), dt.date(2025, 1, 3), city or None) for i, (k, price, _, city) in enumerate(rows)}
+
+
 def test_ingest_rerun_adds_nothing(spark, sf_tiny):
     target = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "sales")
     schema = read_table(spark, sf_tiny, "closed_listings").schema
