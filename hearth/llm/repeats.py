@@ -6,6 +6,9 @@ a stretch of strings.  Where whole stretches are equal, all but the first are re
 stretches that share the gram but differ further out are compared byte by byte: what follows the gram
 is sorted into a suffix array, a stack scan of its common prefixes yields the interval tree of
 repeats, and what precedes the gram tells how far each repeat extends to the left.
+
+A gram in a widespread phrase can have any number of different surroundings.  Beyond ``CROWD`` of them, their
+single strings are compared by digest instead, which finds the same repeats and spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from hearth.sources import read_table
 LENGTH, GRAM = 100, 24
 #: Bytes hashed together; longer texts are cut into overlapping pieces.
 CHUNK = 1 << 18
+#: The most different surroundings of one gram that one task compares.
+CROWD = 5000
 PLACE = np.uint64((1 << 20) - 1)
 _random = np.random.default_rng(11)
 BYTE = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -170,6 +175,18 @@ def _resolved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=["doc_id", "low", "high"])
 
 
+def _later_strings(spark: SparkSession, surroundings: DataFrame) -> DataFrame:
+    """(doc_id, low, high) of every string of 100 bytes in the surroundings that also starts earlier in them."""
+    rows = stored(spark, surroundings, "crowded")
+    strings = rows.select("doc_id", "start", "context", F.explode(F.sequence(F.lit(0), F.length("context") - LENGTH)).alias("at")).select(
+        F.unhex(F.md5(F.substring("context", F.col("at") + 1, F.lit(LENGTH)))).alias("string"), "doc_id", (F.col("start") + F.col("at")).alias("low")
+    )
+    place = F.struct("doc_id", "low")
+    firsts = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = strings.join(firsts, "string").where(place != F.col("first"))
+    return later.select("doc_id", "low", (F.col("low") + LENGTH).alias("high"))
+
+
 def repeated_spans(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """(doc_id, low, high): byte ranges covered by strings of 100 bytes that also start earlier.  They may overlap."""
     texts = documents.where(F.octet_length("text") >= LENGTH).select("doc_id", "text")
@@ -178,8 +195,16 @@ def repeated_spans(spark: SparkSession, documents: DataFrame) -> DataFrame:
     compared = stored(spark, filed.mapInPandas(_compared, schema + ", open boolean"), "compared")
     whole = compared.where("not open").select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("count") + LENGTH - 1).alias("high"))
     context = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), F.col("count") + LENGTH - 1)
-    unsure = compared.where("open").join(texts, "doc_id").select("gram", "doc_id", "start", "lead", context.alias("context"))
-    partial = unsure.repartition("gram").sortWithinPartitions("gram", "doc_id", "start").mapInPandas(_resolved, "doc_id long, low long, high long")
+    several = compared.where("open")
+    crowded = stored(spark, several.groupBy("gram").count().where(F.col("count") > CROWD).select("gram"), "crowded_grams")
+
+    def surroundings(rows: DataFrame) -> DataFrame:
+        return rows.join(texts, "doc_id").select("gram", "doc_id", "start", "lead", context.alias("context"))
+
+    if not crowded.isEmpty():
+        whole = whole.union(_later_strings(spark, surroundings(several.join(crowded, "gram", "left_semi"))))
+        several = several.join(crowded, "gram", "left_anti")
+    partial = surroundings(several).repartition("gram").sortWithinPartitions("gram", "doc_id", "start").mapInPandas(_resolved, "doc_id long, low long, high long")
     return whole.union(partial)
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from hearth.llm import repeats
 from hearth.llm.repeats import without_repeats
 
 
@@ -21,7 +24,9 @@ def slow(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bytes]]:
     return found
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 6, 1])
+def test_matches_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rng = random.Random(6)
     base = "".join(rng.choices("abcdé ", k=4000))
     texts: dict[int, str | None] = {0: None, 1: "", 2: "short", 3: base, 4: base, 5: "ab" * 300, 6: base[500:599], 7: "x" * 99, 8: "x" * 101, 9: "x" * 350}
