@@ -82,15 +82,16 @@ def running_position(
     )
 
 
-def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_ranks(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Distinct (keys, value) rows with ``_t`` (ties), ``_before``, ``_n`` and ``midrank``.
 
     ``midrank`` is the 1-based rank averaged over ties.  Null values are left out.
+    With ``weight``, a row stands for so many equal ones, so value counts can be ranked as they are.
     """
     distinct = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_t"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_t"))
     )
     ranked = running_position(distinct, keys, [F.col(value).asc()], weight="_t")
     return ranked.withColumn("midrank", F.col("_before") + (F.col("_t") + F.lit(1)) / F.lit(2.0))
@@ -101,14 +102,16 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     probs: Mapping[str, float],
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at position p·(n−1) of the sorted values.
 
     Returns one row per group with ``n`` (non-null values) and one column per
     entry of ``probs``.  Nulls are ignored; groups without values are absent.
+    ``weight`` names a column with the number of equal values a row stands for.
     """
     keys = list(keys)
-    ranked = value_ranks(df, keys, value)
+    ranked = value_ranks(df, keys, value, weight)
     picks = []
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("_n") - F.lit(1))

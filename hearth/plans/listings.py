@@ -89,12 +89,15 @@ class CleanRun:
         return self.steps[STEP_NAMES.index(name)]
 
 
-def clean_side(rows: DataFrame, side: str, zip_exclude=()) -> CleanRun:
-    """Run the nine cleaning steps on one side's rows."""
+def clean_side(rows: DataFrame, side: str, zip_exclude=(), bounds: tuple[float | None, float | None, int] | None = None) -> CleanRun:
+    """Run the nine cleaning steps on one side's rows.
+
+    ``bounds``, the price bounds and the number of prices they come from, spares a pass where they are known already.
+    """
     run = CleanRun(side=side)
     s0 = rows
     s1 = s0.where(C.equals_all(P.SEGMENT))
-    run.lower, run.upper, run.priced = C.quantile_bounds(s1, P.PRICE_COL, *P.PRICE_TRIM)
+    run.lower, run.upper, run.priced = bounds or C.quantile_bounds(s1, P.PRICE_COL, *P.PRICE_TRIM)
     s2 = s1.where(C.in_range(P.PRICE_COL, run.lower, True, run.upper, True)) if run.priced else s1.limit(0)
     s3 = C.drop_present(s2, P.LEAKAGE_COLS)
     s4 = s3.where(C.in_range(P.AREA_COL, 0.0, False, None, False))
