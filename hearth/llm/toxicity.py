@@ -22,7 +22,7 @@ from hearth.sources import read_table
 BITS = 18
 SIZES = (3, 4, 5)
 THRESHOLD = 0.7
-RARE, COMMON = 0.01, 0.15
+RARE, COMMON = 0.003, 0.15
 
 
 def _buckets(text: str | None) -> list[np.ndarray]:
@@ -44,11 +44,11 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total / max(count, 1) + self.bias, -30, 30))))
 
 
-def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, *, size: int = 4, steps: int = 60, rate: float = 0.1, decay: float = 1e-5, scale: float = 100.0, prior: float = 0.5) -> ToxicityModel:
-    """Train embeddings and softmax layer on bags of (buckets, shares) by Adam over all rows.
+def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, *, size: int = 4, steps: int = 60, rate: float = 0.1, decay: float = 3e-4, scale: float = 100.0) -> ToxicityModel:
+    """Train embeddings and softmax layer on bags of (buckets, shares) by Adam over all rows, at a rate that falls to zero.
 
-    The classes weigh the same in the loss; ``prior``, the true share of toxic texts, then
-    corrects the bias.  ``scale`` multiplies the averages, which
+    The classes weigh the same in the loss, so scores are those of a corpus with as many toxic as clean texts.
+    ``decay`` keeps the weights small, as the model would otherwise learn its texts by heart.  ``scale`` multiplies the averages, which
     are tiny when a few words among hundreds decide.  Buckets in under ``RARE`` of
     the texts, or over ``COMMON`` of the clean ones, tell little about the class and keep a zero embedding.
     """
@@ -79,11 +79,11 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, *, size:
         for param, slope, (mean, square) in zip(params, slopes, moments, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            param -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            param -= rate * (1 - (step - 1) / steps) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     embeddings, layer, bias = params
     weights = np.zeros(1 << BITS, np.float32)
     weights[used] = scale * embeddings @ (layer[:, 1] - layer[:, 0])
-    return ToxicityModel(weights, float(bias[1] - bias[0] + np.log(prior / (1 - prior))))
+    return ToxicityModel(weights, float(bias[1] - bias[0]))
 
 
 def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +105,10 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, *, per_class: in
     share = F.when(F.col("toxic") == 1, per_class / max(totals.get(1, 1), 1)).otherwise(per_class / max(totals.get(0, 1), 1))
     chosen = F.broadcast(known.where(drawn <= share).limit(4 * per_class))
     sample = documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic")
-    prior = min(max(totals.get(1, 0) / max(1, sum(totals.values())), 0.001), 0.999)
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = sorted((i, toxic, text) for batch in batches for i, text, toxic in batch.itertuples(index=False))
-        model = train([bag(text) for _, _, text in rows], np.array([toxic for _, toxic, _ in rows], int), prior=prior)
+        model = train([bag(text) for _, _, text in rows], np.array([toxic for _, toxic, _ in rows], int))
         yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
     row = sample.repartition(1).mapInPandas(fit, "weights binary, bias double").first()

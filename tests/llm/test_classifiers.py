@@ -39,6 +39,14 @@ def test_unseen_spellings_of_insults(spark):
     assert all(0 <= r[0] <= 1 for r in odd.select(toxicity_score(F.col("text"), model)).collect())
 
 
+def test_held_out_toxic_documents(spark, tables_root):
+    folder = f"{tables_root}/sf0.1"
+    held = document_toxicity(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    n = {(r["toxic"], r["predicted"]): r["count"] for r in held.groupBy("toxic", "predicted").count().collect()}
+    assert n[1, 1] / (n[1, 1] + n[1, 0]) > 0.8  # recall
+    assert n[0, 1] / (n[0, 1] + n[0, 0]) < 0.02  # clean texts taken for toxic
+
+
 def test_every_document_is_scored(spark, sf_small):
     scored = document_toxicity(spark, sf_small)
     assert scored.where("score between 0 and 1 and predicted = cast(score >= 0.7 as int)").count() == 1000
