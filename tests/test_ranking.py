@@ -42,3 +42,15 @@ def test_row_positions_are_a_permutation(spark):
         expect = grp.sort_values("id", ascending=False)["position"].to_numpy()
         assert (expect == np.arange(len(grp))).all()
         assert (grp["group_rows"] == len(grp)).all()
+
+
+def test_a_small_table_makes_few_tasks(spark):
+    df = spark.range(0, 50).withColumn("g", F.col("id") % 3)
+    sc = spark.sparkContext
+    sc.setJobGroup("small-ranking", "rank a small table")
+    row_positions(df, ["g"], [F.col("id")]).collect()
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("small-ranking")]
+    sizes = [tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds if tracker.getStageInfo(s)]
+    assert sizes and max(sizes) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
