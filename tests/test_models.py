@@ -11,6 +11,7 @@ import pytest
 from hearth.operators import evaluate as EV
 from hearth.operators import models as M
 from hearth.operators.ledger import SearchLedger, rows_digest, saved_settings, setting_json
+from hearth.plans import model_jobs as MJ
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +138,23 @@ def test_rows_digest_ignores_order_only(spark):
     rows = [(1, "a"), (2, None), (2, None)]
     one, other = (rows_digest(spark.createDataFrame(r, "a int, b string")) for r in (rows, rows[::-1]))
     assert one == other != rows_digest(spark.createDataFrame(rows[:2], "a int, b string"))
+
+
+def test_predictions_run_each_model_once(spark):
+    test = spark.createDataFrame([("a.csv", i) for i in range(5)], "source_file string, file_row long")
+    runs = spark.sparkContext.accumulator(0)
+
+    class Counted:
+        def transform(self, rows):
+            def predict(batches):
+                for batch in batches:
+                    runs.add(len(batch))
+                    yield batch.assign(prediction=batch["file_row"] / 10)
+
+            return rows.mapInPandas(predict, "source_file string, file_row long, prediction double")
+
+    data = MJ.ModelData(test, test, [], 5, "", None, "")
+    found = MJ.Refit(data, {}, {"one": Counted(), "two": Counted()})
+    assert found.predictions.count() == 10
+    assert {(r["model"], r["file_row"]): r["predicted_log"] for r in found.predictions.collect()}["two", 3] == 0.3
+    assert runs.value == 10
